@@ -1,0 +1,47 @@
+"""Frequent items with bounded memory (mergeable Misra-Gries summaries)."""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summaries(column: str, capacity: int):
+    def summarise(batches):
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[column]
+            total += len(values)
+            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({"item": summary.index.astype(object), "n": summary.values,
+                            "is_total": False})
+        yield pd.DataFrame({"item": [None], "n": [total], "is_total": [True]})
+    return summarise
+
+
+def frequent_items(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
+    """Items of ``column`` whose frequency may exceed ``support``, with estimated counts.
+
+    Each task folds its Arrow batches into a Misra-Gries summary of at most
+    ``ceil(1 / error)`` counters (exact batch counts merged, then every counter lowered by the
+    first one past capacity).  A summary undercounts any item by at most ``error`` times the
+    task's item count, so the sum of all task summaries, formed by one shuffle, undercounts by
+    at most ``error * T``.  Reported: items with estimate at least ``(support - error) * T``.
+    Output columns: ``<column>``, ``n_est``.
+    """
+    capacity = math.ceil(1.0 / error)
+    schema = f"item {df.schema[column].dataType.simpleString()}, n bigint, is_total boolean"
+    partial = df.select(column).mapInPandas(_summaries(column, capacity), schema)
+    merged = partial.groupBy("is_total", "item").agg(F.sum("n").alias("n"))
+    total = merged.where("is_total").agg(F.sum("n").alias("t"))
+    items = merged.where(~F.col("is_total"))
+    threshold = (support - error) * total.scalar()
+    return (items.where(F.col("n") >= threshold)
+            .select(F.col("item").alias(column), F.col("n").cast("bigint").alias("n_est")))
