@@ -19,8 +19,8 @@ FARE_RANGE = (5.0, 100.0)
 def is_regression_point(distance=DISTANCE_RANGE, fare=FARE_RANGE):
     """Distance and fare both present and strictly inside their ranges."""
     x, y = F.col("trip_distance"), F.col("fare_amount")
-    return (x.isNotNull() & y.isNotNull() & (x > distance[0]) & (x < distance[1])
-            & (y > fare[0]) & (y < fare[1]))
+    # comparisons with NULL are NULL, so missing values fail the range tests
+    return (x > distance[0]) & (x < distance[1]) & (y > fare[0]) & (y < fare[1])
 
 
 def regression_points(trips: DataFrame, distance=DISTANCE_RANGE, fare=FARE_RANGE) -> DataFrame:
@@ -38,7 +38,7 @@ def fare_band_points(trips: DataFrame, bands: DataFrame, max_broadcast_bands: in
     buckets it covers and joined on the bucket, an equi-join that Spark shuffles normally.
     """
     x, y = F.col("trip_distance"), F.col("fare_amount")
-    points = trips.where(x.isNotNull() & (x != 0) & y.isNotNull() & (y != 0)).select(
+    points = trips.where((x != 0) & (y != 0)).select(
         "file_name", "line_no", x.alias("x"), y.alias("y"))
     inside = (F.col("low_fare") < F.col("y")) & (F.col("y") < F.col("high_fare"))
     band_cols = bands.select("band_id", "low_fare", "high_fare")

@@ -13,7 +13,8 @@ RATE_DECIMALS = 6
 
 
 def _nonzero(name: str):
-    return F.col(name).isNotNull() & (F.col(name) != 0)
+    # NULL compares as NULL and drops the row, so one comparison also rejects missing values
+    return F.col(name) != 0
 
 
 def is_clean_trip():

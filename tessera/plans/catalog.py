@@ -17,7 +17,7 @@ from tessera.plans import fit_jobs, search_jobs, trip_jobs, word_jobs
 from tessera.session import scratch_path
 from tessera.sources import documents as doc_source
 from tessera.sources import trips as trip_source
-from tessera.tables import load
+from tessera.tables import load, spread
 
 SEED = 42
 
@@ -25,7 +25,7 @@ SEED = 42
 # --- trips ------------------------------------------------------------------------------
 
 def _trip_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return load(spark, tables, "trip_lines")
+    return spread(load(spark, tables, "trip_lines"))
 
 
 def _parsed(spark, tables):
@@ -201,7 +201,7 @@ def fare_line_fit_job(spark: SparkSession, tables: str) -> DataFrame:
 # --- words ------------------------------------------------------------------------------
 
 def _book_lines(spark, tables):
-    return load(spark, tables, "book_lines")
+    return spread(load(spark, tables, "book_lines"))
 
 
 def split_words(spark: SparkSession, tables: str) -> DataFrame:
@@ -242,7 +242,7 @@ def word_count_saved(spark: SparkSession, tables: str) -> DataFrame:
 # --- search -----------------------------------------------------------------------------
 
 def _wiki_lines(spark, tables):
-    return load(spark, tables, "wiki_lines")
+    return spread(load(spark, tables, "wiki_lines"))
 
 
 def _docs(spark, tables):

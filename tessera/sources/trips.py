@@ -60,7 +60,11 @@ def parse_trips(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no
     """
     split = lines.select(*keep, _fields(F.col("value")).alias("_fields"))
     split = split.where(F.size("_fields") == N_TRIP_FIELDS)
-    return split.select(*keep, *typed_fields(F.col("_fields")))
+    # The typed record comes out of a one-row generator: filters on parsed fields then stay
+    # above the parse instead of being pushed below it, where every predicate would inline
+    # (and re-run) the parsing expression of the fields it reads.
+    record = F.inline(F.array(F.struct(*typed_fields(F.col("_fields")))))
+    return split.select(*keep, record)
 
 
 def typed_fields(fields: Column) -> list[Column]:
