@@ -26,13 +26,18 @@ def space_tokens_trimmed(line: Column) -> Column:
             .otherwise(F.split(stripped, " ", -1)))
 
 
-def ascii_terms(text: Column) -> Column:
-    """Lower-cased runs of ASCII letters in ``text``.
+def ascii_runs(text: Column) -> Column:
+    """Maximal runs of ASCII letters in ``text``, case kept (lower-case them after exploding).
 
     Terms are extracted before lower-casing so that characters such as the Kelvin sign,
     which lower-case to an ASCII letter, still act as separators.
     """
-    return F.transform(F.regexp_extract_all(text, F.lit(ASCII_TERM_PATTERN), 0), F.lower)
+    return F.regexp_extract_all(text, F.lit(ASCII_TERM_PATTERN), 0)
+
+
+def ascii_terms(text: Column) -> Column:
+    """Lower-cased runs of ASCII letters in ``text``, as an array."""
+    return F.transform(ascii_runs(text), F.lower)
 
 
 def hour_key(datetime_text: Column) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import ascii_terms
+from tessera.functions.text import ascii_runs
 from tessera.operators.ranking import top_n_per_group
 from tessera.sources.documents import PARSE_DOCUMENTS_SQL
 
@@ -23,7 +23,8 @@ SCORE_DECIMALS = 9
 
 def tokenize_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One ``(id, term)`` row per term occurrence: lower-cased runs of ASCII letters."""
-    return docs.select(id_col, F.explode(ascii_terms(F.col(text_col))).alias("term"))
+    runs = docs.select(id_col, F.explode(ascii_runs(F.col(text_col))).alias("run"))
+    return runs.select(id_col, F.lower("run").alias("term"))
 
 
 def term_counts(tokens: DataFrame) -> DataFrame:
@@ -111,14 +112,20 @@ class TfIdfIndex:
                           self.idf.checkpoint(), self.weights.checkpoint())
 
 
+def doc_term_counts(tokens: DataFrame) -> DataFrame:
+    """Occurrences ``n`` of every term in every document."""
+    return tokens.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"))
+
+
 def build_index(lines: DataFrame, docs: DataFrame, size: int = VOCABULARY_SIZE) -> TfIdfIndex:
-    """Index parsed documents ``docs``; ``lines`` (all raw lines) gives N."""
-    tokens = tokenize_documents(docs)
-    vocab = build_vocabulary(term_counts(tokens), size)
-    tf = term_frequency(encode_tokens(tokens, vocab))
-    n_docs = corpus_size(lines)
-    idf = inverse_document_frequency(document_frequency(tf), n_docs)
-    return TfIdfIndex(n_docs, vocab, idf, tf_idf_weights(tf, idf, vocab))
+    """Index parsed documents ``docs``; ``lines`` (all raw lines) gives N.
+
+    Text is tokenized once: per-(document, term) counts are aggregated first (partial
+    aggregation in every task) and checkpointed to the session's checkpoint folder; the
+    vocabulary, term frequencies and document frequencies are all derived from that table.
+    """
+    counts = doc_term_counts(tokenize_documents(docs)).checkpoint()
+    return index_from_counts(counts, corpus_size(lines), size)
 
 
 def index_from_counts(doc_term_counts: DataFrame, n_docs: DataFrame,

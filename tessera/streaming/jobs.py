@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.text import ascii_terms, space_tokens
-from tessera.operators.search import TfIdfIndex, index_from_counts
+from tessera.functions.text import space_tokens
+from tessera.operators.search import TfIdfIndex, index_from_counts, tokenize_documents
 from tessera.operators.trips import clean_trips, rankings_from_sums, ranking_contributions
 from tessera.plans.search_jobs import answer_requests
 from tessera.plans.trip_jobs import ingest_trip_lines
@@ -100,7 +100,7 @@ def incremental_index(lines: DataFrame, out_path: str, checkpoint: str, size: in
     docs = parse_documents(lines, keep=())
     line_marks = lines.select(F.lit(None).cast("string").alias("doc_id"),
                               F.lit(None).cast("string").alias("term"))
-    occurrences = docs.select("doc_id", F.explode(ascii_terms(F.col("text"))).alias("term"))
+    occurrences = tokenize_documents(docs)
     counts = (line_marks.unionByName(occurrences).groupBy("doc_id", "term")
               .agg(F.count(F.lit(1)).alias("n")))
 
