@@ -239,17 +239,28 @@ def gradient_descent(points: DataFrame, slope: float = 2.0, intercept: float = 2
     return stepper.result()
 
 
-def _batch_sums(spark, pool_xy, pool: int, batch: int, draws: int, seed: int,
-                first: int, last: int) -> list:
+def batch_indices(spark: SparkSession, pool: int, batch: int, draws: int, seed: int,
+                  first: int, last: int) -> DataFrame:
+    """``(step, idx)``: the pool indices of the batches of steps ``first`` to ``last - 1``.
+
+    Step ``t`` makes ``draws`` seeded uniform draws ``j = 0, 1, ...`` from ``[0, pool)`` and
+    keeps the first ``batch`` distinct values, which is a uniform subset drawn without
+    replacement.  One group per step holds only its ``draws`` candidates.
+    """
     ids = spark.range(first * draws, last * draws)
     step = F.floor(F.col("id") / draws).cast("long")
     j = F.pmod(F.col("id"), F.lit(draws))
     picks = ids.select(step.alias("step"), j.alias("j"),
                        F.pmod(F.xxhash64(F.lit(seed), step, j), F.lit(pool)).alias("idx"))
-    chosen = (picks.groupBy("step")
-              .agg(F.array_sort(F.collect_list(F.struct("j", "idx"))).alias("d"))
-              .select("step", F.explode(F.slice(F.array_distinct(
-                  F.transform("d", lambda s: s["idx"])), 1, batch)).alias("idx")))
+    return (picks.groupBy("step")
+            .agg(F.array_sort(F.collect_list(F.struct("j", "idx"))).alias("d"))
+            .select("step", F.explode(F.slice(F.array_distinct(
+                F.transform("d", lambda s: s["idx"])), 1, batch)).alias("idx")))
+
+
+def _batch_sums(spark, pool_xy, pool: int, batch: int, draws: int, seed: int,
+                first: int, last: int) -> list:
+    chosen = batch_indices(spark, pool, batch, draws, seed, first, last)
     sums = _sums(chosen.join(pool_xy, "idx"), ("step",))
     return sorted(sums.collect(), key=lambda r: r["step"])
 

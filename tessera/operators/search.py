@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -234,9 +236,6 @@ def export_document_vectors(weights: DataFrame, vocab: DataFrame) -> DataFrame:
     A document's entries (at most the vocabulary size) are gathered by one shuffle keyed by
     document, then scattered into a zero vector of the vocabulary's length in Arrow batches.
     """
-    import numpy as np
-    import pandas as pd
-
     size = vocab.count()  # at most the vocabulary cap
 
     @F.pandas_udf("array<double>")
