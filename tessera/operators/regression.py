@@ -360,7 +360,7 @@ FROM ({_POINTS_SQL}) p
 """
 
 _DESCENT_SQL = f"""
-WITH RECURSIVE s AS (
+WITH RECURSIVE s AS MATERIALIZED (
   SELECT count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * y) AS sxy, sum(x * x) AS sxx
   FROM ({_POINTS_SQL}) p),
 d(iteration, slope, intercept, step) AS (
