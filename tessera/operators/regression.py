@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import hour_key
 from tessera.operators.sampling import sample_repeats, sample_rows
+from tessera.session import materialize
 from tessera.sources.trips import PARSE_TRIPS_SQL
 
 DISTANCE_RANGE = (0.0, 100.0)
@@ -211,7 +212,7 @@ def gradient_descent(points: DataFrame, slope: float = 2.0, intercept: float = 2
         return stepper.result()
 
     spark: SparkSession = points.sparkSession
-    pool = sample_rows(xy, pool_size, seed, rep=0, index=True).checkpoint()
+    pool = materialize(sample_rows(xy, pool_size, seed, rep=0, index=True), "descent-pool")
     size = pool.count()
     if size <= batch_size:
         row = _sums(pool).first()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_runs
 from tessera.operators.ranking import top_n_per_group
+from tessera.session import materialize
 from tessera.sources.documents import PARSE_DOCUMENTS_SQL
 
 VOCABULARY_SIZE = 20000
@@ -108,10 +109,12 @@ class TfIdfIndex:
         return self.weights.select("doc_id").distinct()
 
     def materialize(self) -> "TfIdfIndex":
-        """Checkpoint the tables to the session's checkpoint folder and cut their lineage,
+        """Write the tables once to the session's checkpoint folder and cut their lineage,
         so that many searches reuse the built index instead of recomputing it."""
-        return TfIdfIndex(self.n_docs.checkpoint(), self.vocabulary.checkpoint(),
-                          self.idf.checkpoint(), self.weights.checkpoint())
+        return TfIdfIndex(materialize(self.n_docs, "index-n-docs"),
+                          materialize(self.vocabulary, "index-vocabulary"),
+                          materialize(self.idf, "index-idf"),
+                          materialize(self.weights, "index-weights"))
 
 
 def doc_term_counts(tokens: DataFrame) -> DataFrame:
@@ -123,25 +126,30 @@ def build_index(lines: DataFrame, docs: DataFrame, size: int = VOCABULARY_SIZE)
     """Index parsed documents ``docs``; ``lines`` (all raw lines) gives N.
 
     Text is tokenized once: per-(document, term) counts are aggregated first (partial
-    aggregation in every task) and checkpointed to the session's checkpoint folder; the
+    aggregation in every task) and written once to the session's checkpoint folder; the
     vocabulary, term frequencies and document frequencies are all derived from that table.
     """
-    counts = doc_term_counts(tokenize_documents(docs)).checkpoint()
-    return index_from_counts(counts, corpus_size(lines), size)
+    counts = materialize(doc_term_counts(tokenize_documents(docs)), "doc-term-counts")
+    return index_from_counts(counts, corpus_size(lines), size, write_small_tables=True)
 
 
 def index_from_counts(doc_term_counts: DataFrame, n_docs: DataFrame,
-                      size: int = VOCABULARY_SIZE) -> TfIdfIndex:
+                      size: int = VOCABULARY_SIZE, write_small_tables: bool = False) -> TfIdfIndex:
     """An index from per-(doc_id, term) occurrence counts ``n`` and the corpus size.
 
     Gives the same tables as ``build_index`` over the documents those counts came from; used
-    to keep an index current from aggregated state.
+    to keep an index current from aggregated state.  ``write_small_tables`` writes the
+    vocabulary and IDF (each at most ``size`` rows) once, since every later step reads them.
     """
     vocab = build_vocabulary(doc_term_counts.groupBy("term").agg(F.sum("n").alias("n")), size)
+    if write_small_tables:
+        vocab = materialize(vocab, "index-vocabulary")
     counts = (doc_term_counts.join(F.broadcast(vocab.select("term", "pos")), "term")
               .groupBy("doc_id", "pos").agg(F.sum("n").alias("c")))
     tf = term_frequency_from_counts(counts)
     idf = inverse_document_frequency(document_frequency(tf), n_docs)
+    if write_small_tables:
+        idf = materialize(idf, "index-idf")
     return TfIdfIndex(n_docs, vocab, idf, tf_idf_weights(tf, idf, vocab))
 
 

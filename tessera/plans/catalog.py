@@ -245,6 +245,11 @@ def _wiki_lines(spark, tables):
     return spread(load(spark, tables, "wiki_lines"))
 
 
+def _wiki_count_source(spark, tables):
+    # counting lines needs no parsing, so the scan is not spread
+    return load(spark, tables, "wiki_lines")
+
+
 def _docs(spark, tables):
     return doc_source.parse_documents(_wiki_lines(spark, tables))
 
@@ -263,7 +268,7 @@ def _tf(spark, tables):
 
 
 def _index(spark, tables) -> search.TfIdfIndex:
-    return search.build_index(_wiki_lines(spark, tables), _docs(spark, tables))
+    return search.build_index(_wiki_count_source(spark, tables), _docs(spark, tables))
 
 
 def _requests(spark, tables):
@@ -291,7 +296,7 @@ def term_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def corpus_size(spark: SparkSession, tables: str) -> DataFrame:
     """N: all raw document lines."""
-    return search.corpus_size(_wiki_lines(spark, tables))
+    return search.corpus_size(_wiki_count_source(spark, tables))
 
 
 def build_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
@@ -392,7 +397,7 @@ def approx_nearest_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def wiki_knn_search(spark: SparkSession, tables: str) -> DataFrame:
     """Whole search job: index, answer every request, save the answers."""
-    return search_jobs.wiki_knn_search(_wiki_lines(spark, tables), _requests(spark, tables),
+    return search_jobs.wiki_knn_search(_wiki_count_source(spark, tables), _requests(spark, tables),
                                        scratch_path(spark, "search"))
 
 

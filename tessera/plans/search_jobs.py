@@ -16,6 +16,8 @@ from tessera.operators.search import (
 )
 from tessera.plans.storage import read_parquet_if_exists
 from tessera.plans.trip_jobs import latest_versions
+from tessera.session import materialize
+from tessera.tables import spread
 from tessera.sources.documents import document_rejects, parse_documents
 from tessera.sources.sinks import write_lines
 
@@ -64,11 +66,12 @@ def wiki_knn_search(lines: DataFrame, requests: DataFrame, out_dir: str,
     """Raw document lines to an index, then every request's answer, saved as text.
 
     N counts every raw line; lines without the id, url and body markers are dropped.  The
-    index is built once, checkpointed and reused for all requests.  Answers are written as
-    ``(doc_id,votes)`` lines to ``out_dir`` (which must not exist) and returned.
+    index is built once, written to the checkpoint folder and reused for all requests.
+    Answers are written as ``(doc_id,votes)`` lines to ``out_dir`` (which must not exist)
+    and returned.
     """
-    index = build_index(lines, parse_documents(lines), size).materialize()
-    answers = answer_requests(index, requests).checkpoint()
+    index = build_index(lines, parse_documents(spread(lines)), size).materialize()
+    answers = materialize(answer_requests(index, requests), "answers")
     write_lines(answers, out_dir, tuple_line(F.col("doc_id"), F.col("votes").cast("string")))
     return answers
 

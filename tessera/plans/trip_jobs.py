@@ -9,6 +9,7 @@ from tessera.functions.text import tuple_line
 from tessera.operators.regression import is_regression_point
 from tessera.operators.trips import clean_trips, is_clean_trip, trip_rankings
 from tessera.plans.storage import read_parquet_if_exists
+from tessera.session import materialize
 from tessera.sources.sinks import write_lines
 from tessera.sources.trips import (
     HEADER_FIRST_FIELD,
@@ -84,9 +85,9 @@ def trip_rankings_report(lines: DataFrame, out_dir: str, n: int = 10) -> DataFra
     """Raw trip lines to the three top-``n`` rankings, each saved as one ordered text file.
 
     Folders ``<out_dir>/<ranking>`` hold ``(key,value)`` lines in rank order; writing fails
-    if a folder exists.  Returns the rankings table (checkpointed, so it is computed once).
+    if a folder exists.  Returns the rankings table (written once and read back).
     """
-    rankings = trip_rankings(clean_trips(parse_trips(lines)), n).checkpoint()
+    rankings = materialize(trip_rankings(clean_trips(parse_trips(lines)), n), "rankings")
     for name in ("drivers_per_medallion", "earnings_per_minute", "surcharge_per_mile"):
         part = rankings.where(F.col("ranking") == name)
         value = (F.col("value").cast("bigint").cast("string") if name == "drivers_per_medallion"

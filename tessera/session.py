@@ -51,3 +51,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint root, unique to this call."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tessera/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table under the checkpoint root and read it back.
+
+    This cuts the lineage of an intermediate that is used more than once.  Unlike
+    ``Dataset.checkpoint`` the input is computed a single time, and the table read back
+    gives adaptive execution exact sizes.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
