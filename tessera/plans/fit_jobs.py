@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.regression import fit_line, fit_line_on_samples, gradient_descent
+from tessera.operators.regression import (
+    FIT_LINE_SQL,
+    fit_line,
+    fit_line_on_samples,
+    gradient_descent,
+)
 
 MODEL_SCHEMA = "line_no int, value double"
 
@@ -44,3 +49,11 @@ def fare_line_fit_job(points: DataFrame, out_dir: str, seed: int = 42,
     for r in sorted(samples, key=lambda r: r["rep"]):
         rows += [(10 * r["rep"] + 1, r["slope"]), (10 * r["rep"] + 2, r["intercept"])]
     return model.unionByName(spark.createDataFrame(rows, MODEL_SCHEMA))
+
+
+# Reference SQL (DuckDB): the saved lines of the closed-form fit, slope first.
+FIT_LINE_SAVED_SQL = f"""
+SELECT CAST(1 AS INTEGER) AS line_no, slope AS value FROM ({FIT_LINE_SQL}) f
+UNION ALL
+SELECT CAST(2 AS INTEGER) AS line_no, intercept AS value FROM ({FIT_LINE_SQL}) f
+"""

@@ -14,7 +14,7 @@ from tessera.operators.search import (
     nearest_documents,
     query_weights,
 )
-from tessera.plans.storage import read_parquet_if_exists
+from tessera.plans.storage import new_rows, read_parquet_if_exists
 from tessera.plans.trip_jobs import latest_versions
 from tessera.session import materialize
 from tessera.tables import spread
@@ -34,15 +34,11 @@ def ingest_wiki_lines(lines: DataFrame, table_path: str, rejects_path: str) -> D
     spark = lines.sparkSession
     docs = parse_documents(lines, keep=("file_name", "line_no", "ingest_ts", "value"))
     docs = docs.dropDuplicates(LINE_KEY).select(*DOCUMENT_COLUMNS)
-    existing = read_parquet_if_exists(spark, table_path)
-    if existing is not None:
-        docs = docs.join(existing.select(*LINE_KEY), LINE_KEY, "left_anti")
+    docs = new_rows(docs, read_parquet_if_exists(spark, table_path), LINE_KEY)
     docs.write.mode("append").parquet(table_path)
 
     rejects = document_rejects(lines)
-    known = read_parquet_if_exists(spark, rejects_path)
-    if known is not None:
-        rejects = rejects.join(known.select(*LINE_KEY), LINE_KEY, "left_anti")
+    rejects = new_rows(rejects, read_parquet_if_exists(spark, rejects_path), LINE_KEY)
     rejects.write.mode("append").parquet(rejects_path)
     return spark.read.parquet(table_path).select(*DOCUMENT_COLUMNS)
 
@@ -79,3 +75,25 @@ def wiki_knn_search(lines: DataFrame, requests: DataFrame, out_dir: str,
 def read_documents(spark, table_path: str) -> DataFrame | None:
     """The documents table at ``table_path`` if it exists."""
     return read_parquet_if_exists(spark, table_path)
+
+
+# Reference SQL (DuckDB): one document row per distinct (file_name, line_no).
+INGEST_WIKI_LINES_SQL = """
+SELECT DISTINCT file_name, line_no,
+       substring(value, instr(value, 'id="') + 4,
+                 greatest(instr(value, '" url=') - instr(value, 'id="') - 4, 0)) AS doc_id,
+       substring(value, instr(value, '">') + 2,
+                 greatest(length(value) - instr(value, '">') - 7, 0)) AS text,
+       ingest_ts
+FROM wiki_lines
+WHERE instr(value, 'id="') > 0 AND instr(value, '" url=') > 0 AND instr(value, '">') > 0
+"""
+
+# Reference SQL (DuckDB): the latest revision of every document.
+UPSERT_DOCUMENTS_SQL = f"""
+SELECT doc_id, text, file_name, line_no, ingest_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id
+                               ORDER BY ingest_ts DESC, file_name DESC, line_no DESC) AS r
+  FROM ({INGEST_WIKI_LINES_SQL}) d) v
+WHERE r = 1
+"""

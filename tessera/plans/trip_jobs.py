@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tessera.functions.text import tuple_line
 from tessera.operators.regression import is_regression_point
 from tessera.operators.trips import clean_trips, is_clean_trip, trip_rankings
-from tessera.plans.storage import read_parquet_if_exists
+from tessera.plans.storage import new_rows, read_parquet_if_exists
 from tessera.session import materialize
 from tessera.sources.sinks import write_lines
 from tessera.sources.trips import (
+    PARSE_TRIPS_SQL,
+    PARSE_TRIPS_WITH_INGEST_SQL,
+    PICKUP_DATE_SQL,
     HEADER_FIRST_FIELD,
     N_TRIP_FIELDS,
     TRIP_FIELD_NAMES,
@@ -46,18 +49,17 @@ def ingest_trip_lines(lines: DataFrame, table_path: str, rejects_path: str) -> D
     """
     spark = lines.sparkSession
     fresh = typed_trip_rows(lines)
-    existing = read_parquet_if_exists(spark, table_path)
-    if existing is not None:
-        fresh = fresh.join(existing.select(*LINE_KEY), LINE_KEY, "left_anti")
+    fresh = new_rows(fresh, read_parquet_if_exists(spark, table_path), LINE_KEY)
     # Range partitioning by date (then line) gives each task a contiguous slice of dates, so
     # a task writes few files, and one very large date is still split over several tasks.
-    fresh = fresh.repartitionByRange("pickup_date", "file_name", "line_no")
+    # Sorting inside each task keeps each file's file_name range narrow, so the re-run check
+    # above can skip row groups by their statistics.
+    fresh = (fresh.repartitionByRange("pickup_date", "file_name", "line_no")
+             .sortWithinPartitions("pickup_date", "file_name", "line_no"))
     fresh.write.mode("append").partitionBy("pickup_date").parquet(table_path)
 
     rejects = trip_line_rejects(lines)
-    known = read_parquet_if_exists(spark, rejects_path)
-    if known is not None:
-        rejects = rejects.join(known.select(*LINE_KEY), LINE_KEY, "left_anti")
+    rejects = new_rows(rejects, read_parquet_if_exists(spark, rejects_path), LINE_KEY)
     rejects.write.mode("append").parquet(rejects_path)
     return spark.read.parquet(table_path).select(*TRIP_TABLE_COLUMNS)
 
@@ -122,5 +124,44 @@ def trip_line_quality_report(lines: DataFrame) -> DataFrame:
         count_if(seventeen & is_regression_point()).alias("n_points"))
 
 
+_TRIP_FIELDS_SQL = ", ".join(TRIP_FIELD_NAMES)
+
+# Reference SQL (DuckDB): one typed row per accepted (file_name, line_no).
+INGEST_TRIP_LINES_SQL = f"""
+SELECT DISTINCT file_name, line_no, {_TRIP_FIELDS_SQL}, ingest_ts, {PICKUP_DATE_SQL} AS pickup_date
+FROM ({PARSE_TRIPS_WITH_INGEST_SQL}) p
+WHERE medallion <> 'medallion'
+"""
+
+# Reference SQL (DuckDB): the latest version of every trip.
+UPSERT_TRIPS_SQL = f"""
+SELECT file_name, line_no, {_TRIP_FIELDS_SQL}, ingest_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY medallion, driver_id, pickup_datetime
+                               ORDER BY ingest_ts DESC, file_name DESC, line_no DESC) AS r
+  FROM ({INGEST_TRIP_LINES_SQL}) i) v
+WHERE r = 1
+"""
+
+# Reference SQL (DuckDB): per-file line quality counts.
+TRIP_LINE_QUALITY_REPORT_SQL = f"""
+WITH l AS (
+  SELECT file_name, count(*) AS n_lines,
+         count(*) FILTER (WHERE len(string_split(value, ',')) = 17
+                          AND string_split(value, ',')[1] = 'medallion') AS n_header,
+         count(*) FILTER (WHERE len(string_split(value, ',')) <> 17) AS n_bad_fields
+  FROM trip_lines GROUP BY file_name),
+p AS (
+  SELECT file_name, count(*) FILTER (WHERE medallion <> 'medallion') AS n_parsed,
+         count(*) FILTER (WHERE length(dropoff_datetime) = 19 AND trip_time_in_secs <> 0
+                          AND trip_distance <> 0 AND surcharge <> 0 AND total_amount <> 0) AS n_clean,
+         count(*) FILTER (WHERE trip_distance > 0 AND trip_distance < 100
+                          AND fare_amount > 5 AND fare_amount < 100) AS n_points
+  FROM ({PARSE_TRIPS_SQL}) t GROUP BY file_name)
+SELECT l.file_name, l.n_lines, l.n_header, l.n_bad_fields, coalesce(p.n_parsed, 0) AS n_parsed,
+       coalesce(p.n_clean, 0) AS n_clean, coalesce(p.n_points, 0) AS n_points
+FROM l LEFT JOIN p USING (file_name)
+"""
+
+
 __all__ = ["typed_trip_rows", "ingest_trip_lines", "latest_versions", "upsert_trips",
            "trip_rankings_report", "trip_line_quality_report", "field_count"]

@@ -96,20 +96,24 @@ def _sql_number(field: str) -> str:
     return f"CASE WHEN isfinite({number}) THEN {number} END"
 
 
-def _sql_parse() -> str:
+def _sql_parse(extra: str = "") -> str:
     columns = []
     for i, (name, kind) in enumerate(TRIP_COLUMNS, start=1):
         field = f"f[{i}]"
         columns.append(f"{_sql_number(field) if kind == 'double' else field} AS {name}")
     body = ",\n       ".join(columns)
-    return (f"SELECT file_name, line_no,\n       {body}\n"
-            "FROM (SELECT file_name, line_no, string_split(value, ',') AS f FROM trip_lines) s\n"
-            "WHERE len(f) = 17")
+    carried = f", {extra}" if extra else ""
+    return (f"SELECT file_name, line_no,\n       {body}{carried}\n"
+            f"FROM (SELECT file_name, line_no{carried}, string_split(value, ',') AS f "
+            "FROM trip_lines) s\nWHERE len(f) = 17")
 
 
 # Reference SQL (DuckDB): typed trip records from trip_lines.
 PARSE_TRIPS_SQL = _sql_parse()
 
+# Reference SQL (DuckDB): typed trip records carrying their load time.
+PARSE_TRIPS_WITH_INGEST_SQL = _sql_parse("ingest_ts")
+
 # DuckDB form of ``pickup_date``.
 PICKUP_DATE_SQL = (
     "CASE WHEN regexp_full_match(pickup_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')"

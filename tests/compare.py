@@ -12,7 +12,7 @@ def _is_float(series: pd.Series) -> bool:
 
 
 def _norm(value):
-    if value is None or (isinstance(value, float) and math.isnan(value)):
+    if value is None or value is pd.NaT or (isinstance(value, float) and math.isnan(value)):
         return None
     if hasattr(value, "item"):
         return value.item()

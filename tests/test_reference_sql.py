@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tessera.operators import regression, search, trips, words
-from tessera.plans import catalog
+from tessera.plans import catalog, fit_jobs, search_jobs, trip_jobs
 from tessera.sources import documents, trips as trip_source
 
 CASES = {
@@ -57,6 +57,12 @@ CASES = {
     "wiki_knn_search": search.KNN_VOTE_SQL,
     "top_terms_per_document": search.TOP_TERMS_PER_DOCUMENT_SQL,
     "similar_documents": search.SIMILAR_DOCUMENTS_SQL,
+    "ingest_trip_lines": trip_jobs.INGEST_TRIP_LINES_SQL,
+    "upsert_trips": trip_jobs.UPSERT_TRIPS_SQL,
+    "trip_line_quality_report": trip_jobs.TRIP_LINE_QUALITY_REPORT_SQL,
+    "ingest_wiki_lines": search_jobs.INGEST_WIKI_LINES_SQL,
+    "upsert_documents": search_jobs.UPSERT_DOCUMENTS_SQL,
+    "fit_line_saved": fit_jobs.FIT_LINE_SAVED_SQL,
 }
 
 
