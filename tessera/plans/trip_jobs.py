@@ -83,6 +83,24 @@ def upsert_trips(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
     return latest_versions(merged, TRIP_KEY, VERSION_ORDER)
 
 
+def merge_trip_delivery(spark, current_path: str | None, delivery: DataFrame,
+                        new_path: str) -> DataFrame:
+    """Merge one delivery of typed trip rows into the stored table at ``current_path``
+    (None for the first delivery) and write the result as a new table at ``new_path``.
+
+    The newest version of every trip key wins, so applying a delivery a second time writes
+    an unchanged table.  The result is written partitioned by pickup date.
+    """
+    current = None if current_path is None else read_parquet_if_exists(spark, current_path)
+    if current is not None:
+        current = current.select(*delivery.columns)
+    merged = upsert_trips(current, delivery)
+    merged = merged.withColumn("pickup_date", pickup_date(F.col("pickup_datetime")))
+    (merged.repartitionByRange("pickup_date", "file_name", "line_no")
+     .write.mode("errorifexists").partitionBy("pickup_date").parquet(new_path))
+    return spark.read.parquet(new_path).select(*delivery.columns)
+
+
 def trip_rankings_report(lines: DataFrame, out_dir: str, n: int = 10) -> DataFrame:
     """Raw trip lines to the three top-``n`` rankings, each saved as one ordered text file.
 

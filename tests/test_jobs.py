@@ -90,3 +90,18 @@ def test_upsert_later_delivery_wins_and_reapplying_changes_nothing(spark, tables
     check = merged.join(latest, keys).where(
         F.struct("ingest_ts", "file_name", "line_no") != F.col("v"))
     assert check.count() == 0
+
+
+def test_merging_deliveries_one_by_one_equals_one_merge(spark, tables_dir):
+    rows = trip_jobs.typed_trip_rows(load(spark, tables_dir, "trip_lines")).drop("pickup_date")
+    times = [r.ingest_ts for r in rows.select("ingest_ts").distinct().orderBy("ingest_ts").collect()]
+    cut = times[len(times) // 2]
+    early, late = rows.where(F.col("ingest_ts") <= cut), rows.where(F.col("ingest_ts") > cut)
+    base = fresh_dir()
+    first = trip_jobs.merge_trip_delivery(spark, None, early, f"{base}/v1")
+    second = trip_jobs.merge_trip_delivery(spark, f"{base}/v1", late, f"{base}/v2")
+    again = trip_jobs.merge_trip_delivery(spark, f"{base}/v2", late, f"{base}/v3")
+    whole = trip_jobs.upsert_trips(None, rows)
+    assert first.count() > 0
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, whole.collect()))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, second.collect()))
