@@ -382,8 +382,7 @@ def top_terms_per_document(spark: SparkSession, tables: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most similar other documents of every document."""
-    weights = _index(spark, tables).weights
-    return most_similar(weights, weights, 10)
+    return most_similar(_index(spark, tables).weights, None, 10)
 
 
 def approx_nearest_documents(spark: SparkSession, tables: str) -> DataFrame:

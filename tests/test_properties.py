@@ -210,3 +210,15 @@ def test_results_survive_repartitioning(spark, tables_dir):
     key = lambda r: (r.ranking, r.rank)
     assert [(r.ranking, r.rank, r.key) for r in sorted(r1, key=key)] == \
         [(r.ranking, r.rank, r.key) for r in sorted(r2, key=key)]
+
+
+def test_symmetric_blocks_equal_all_block_pairs(spark, tables_dir):
+    from tessera.operators.similarity import most_similar
+    weights = catalog.tf_idf_weights(spark, tables_dir)
+    half = most_similar(weights, None, 10, docs_per_block=40).collect()
+    full = most_similar(weights, weights, 10, docs_per_block=40).collect()
+    one_block = most_similar(weights, None, 10).collect()
+    key = lambda r: (r.doc_id, r.rank)
+    assert [(r.doc_id, r.rank, r.other_doc_id) for r in sorted(half, key=key)] == \
+        [(r.doc_id, r.rank, r.other_doc_id) for r in sorted(full, key=key)] == \
+        [(r.doc_id, r.rank, r.other_doc_id) for r in sorted(one_block, key=key)]
