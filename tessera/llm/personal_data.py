@@ -111,3 +111,32 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     same = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & F.col("a.text_key").eqNullSafe(F.col("b.text_key"))
     return spans.drop("candidate").alias("a").join(found.alias("b"), same, "left").select(
         "a.*", F.coalesce("b.other", F.array().cast(f"array<{SPAN}>")).alias("other"))
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with ``<kind>`` in place of every span (start, end, kind); overlaps are joined."""
+    def step(state: Column, span: Column) -> Column:
+        whole = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit("<"), span["kind"], F.lit(">"))
+        fresh = span["start"] >= state["at"]
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(fresh, F.concat(state["parts"], F.array(whole))).otherwise(state["parts"]).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(F.array_sort(spans), start, step, lambda state: F.concat(
+        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """The documents with every piece of personal data replaced by its kind in angle brackets.
+
+    All columns are kept; those of texts without findings are unchanged.
+    """
+    def places(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))
+
+    spans = F.concat(*[places(kind) for kind in [*KINDS, "other"]])
+    found = find_personal_data(docs).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), spans.alias("_spans")).where(F.size("_spans") > 0).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_spans")))
+    return docs.join(found, same, "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tessera.llm.expressions import BLANK, let, words_of
 
 SYMBOLS = "#*$%&|<>"
+CAPITALS = r"\p{Lu}\p{Lu}"
 
 #: Rules in the order of their bits; a document fails where the condition is true.
 RULES = {
     "too_short": "n_words < 50",
     "repeated_passages": "100 * n_repeat_words > 50 * n_words",
     "symbols": "100 * n_symbols > 3 * word_chars",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "100 * n_dup_lines > 60 * n_lines",
     "shouting": "100 * n_shouted > 40 * n_words",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
 }
@@ -40,16 +41,26 @@ def repeated_words(words: Column) -> Column:
         return F.aggregate(steps, F.lit(0), lambda a, b: a + b)
 
     def places(windows: Column) -> Column:
-        ordered = F.array_sort(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
-        return let(ordered, lambda t: F.array_sort(F.filter(
-            F.transform(t, lambda x, k: F.when((x["w"] == F.get(t, k - 1)["w"]) | (x["w"] == F.get(t, k + 1)["w"]), x["i"])),
-            lambda i: i.isNotNull())))
+        """Positions of the windows that have an equal one, ascending."""
+        def of(repeated: Column) -> Column:
+            numbered = F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i")))
+            few = F.filter(numbered, lambda x: F.array_contains(repeated, x["w"]))
+            ordered = F.array_sort(numbered)
+            many = let(ordered, lambda t: F.array_sort(F.filter(
+                t, lambda x, k: F.coalesce(x["w"] == F.get(t, k - 1)["w"], F.lit(False))
+                | F.coalesce(x["w"] == F.get(t, k + 1)["w"], F.lit(False))), lambda x, y: x["i"] - y["i"]))
+            # comparing with each of a few repeated windows is faster than sorting all of them
+            return F.transform(F.when(F.size(repeated) <= 32, few).otherwise(many), lambda x: x["i"])
+
+        repeated = let(F.sort_array(windows), lambda t: F.array_distinct(F.filter(
+            t, lambda w, k: F.coalesce(w == F.get(t, k - 1), F.lit(False)))))
+        return let(repeated, of)
 
     def count(hashes: Column) -> Column:
-        windows = F.transform(F.sequence(F.lit(0), F.size(hashes) - 3), lambda i: F.xxhash64(
-            F.get(hashes, i), F.get(hashes, i + 1), F.get(hashes, i + 2)))
-        return F.when(F.size(hashes) < 4, F.lit(0)).otherwise(let(windows, lambda w: F.when(
-            F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(let(places(w), covered))))
+        # the last two windows are cut short, so they equal no other one
+        windows = F.transform(hashes, lambda w, i: F.xxhash64(w, F.get(hashes, i + 1), F.get(hashes, i + 2)))
+        return let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(
+            let(places(w), covered)))
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), count)
 
@@ -61,13 +72,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     kept = docs.drop(*[m for m in [*MEASURES, "_m"] if m != text])
     whole = F.coalesce(F.col(text), F.lit(""))
-    n_symbols = sum((F.length(whole) - F.length(F.replace(whole, F.lit(s), F.lit(""))) for s in SYMBOLS), F.lit(0))
+    n_symbols = F.when(whole.rlike(f"[{SYMBOLS}]"), F.length(F.regexp_replace(whole, f"[^{SYMBOLS}]+", ""))).otherwise(F.lit(0))
 
     def of(words: Column) -> Column:
         return F.struct(
             F.size(words).alias("n_words"), F.length(F.array_join(words, "")).alias("word_chars"),
             repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: (F.upper(w) == w) & (F.lower(w) != w) & (F.length(w) > 1))).alias("n_shouted"))
+            F.when(whole.rlike(CAPITALS), F.size(F.filter(words, lambda w: w.rlike(CAPITALS) & (F.upper(w) == w))))
+            .otherwise(F.lit(0)).alias("n_shouted"))
 
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = kept.withColumn("_m", let(F.struct(words_of(whole).alias("w"), lines.alias("l")), lambda x: F.struct(

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, personal_data, quality_ledger, secret_scan, token_store
+from tessera.llm import (bpe, language_id, mixing, personal_data, quality_ledger, secret_scan,
+                         shingle_join, token_store, toxicity, vector_dedup)
 from tessera.llm.expressions import listed
 from tessera.session import scratch_path
 from tessera.tables import load
@@ -68,3 +69,37 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[F.size(found_spans).cast("long").alias(f"n_{kind}") for kind, found_spans in known.items()],
         F.sha2(listed(known, by_start=False).cast("binary"), 256).alias("base_sha256"),
         listed(spans, by_start=False).alias("spans"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document."""
+    return mixing.mix(load(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of the labels is held out from fitting."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = load(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the labels is held out from learning."""
+    docs = load(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    models = language_id.learn(docs.where(~held_out).select("text", "lang"))
+    found = language_id.predict(docs.select("doc_id", "text"), models)
+    return found.select("doc_id", held_out.alias("held_out"), F.coalesce("language", F.lit("und")).alias("lang_pred"),
+                        "score", "typical")
+
+
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of three-word shingles and near-duplicate group of every document."""
+    return shingle_join.near_duplicates(load(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct neighbours and near-duplicate group of every vector at a cosine of 0.95 or more."""
+    return vector_dedup.near_duplicates(load(spark, tables_dir, "embeddings"))
