@@ -18,7 +18,7 @@ from tessera.tables import load
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects."""
     ledger = quality_ledger.record(quality_ledger.measure(docs))
-    return ledger.where(quality_ledger.passes(quality_ledger.POLICIES["2"])).select(*docs.columns)
+    return ledger.where(quality_ledger.passes(quality_ledger.POLICIES["3"])).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ BASE_RULES = ["too_short", "repeated_passages"]
 POLICIES = {
     "1": BASE_RULES,
     "2": list(RULES),
+    "3": list(RULES)[1:],  # short texts may stay
 }
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_shouted"]
 
