@@ -30,27 +30,17 @@ def regression_points(trips: DataFrame, distance=DISTANCE_RANGE, fare=FARE_RANGE
         "file_name", "line_no", F.col("trip_distance").alias("x"), F.col("fare_amount").alias("y"))
 
 
-def fare_band_points(trips: DataFrame, bands: DataFrame, max_broadcast_bands: int = 10000) -> DataFrame:
+def fare_band_points(trips: DataFrame, bands: DataFrame) -> DataFrame:
     """Points of every fare band: non-zero distance (no upper bound), fare strictly inside
-    the band.  A trip in several overlapping bands appears once per band.
-
-    The band table is broadcast for the range condition when its row count is at most
-    ``max_broadcast_bands``; beyond that each band is expanded over the whole-dollar fare
-    buckets it covers and joined on the bucket, an equi-join that Spark shuffles normally.
+    the band.  A trip in several overlapping bands appears once per band; a band may be
+    unbounded above or below.
     """
     x, y = F.col("trip_distance"), F.col("fare_amount")
     points = trips.where((x != 0) & (y != 0)).select(
         "file_name", "line_no", x.alias("x"), y.alias("y"))
     inside = (F.col("low_fare") < F.col("y")) & (F.col("y") < F.col("high_fare"))
-    band_cols = bands.select("band_id", "low_fare", "high_fare")
-    if band_cols.count() <= max_broadcast_bands:
-        joined = points.join(F.broadcast(band_cols), inside)
-    else:
-        buckets = band_cols.withColumn("bucket", F.explode(F.sequence(
-            F.floor("low_fare").cast("bigint"), F.floor("high_fare").cast("bigint"))))
-        joined = points.withColumn("bucket", F.floor("y").cast("bigint")) \
-            .join(buckets, "bucket").where(inside)
-    return joined.select(F.col("band_id").cast("int"), "file_name", "line_no", "x", "y")
+    return points.join(bands.select("band_id", "low_fare", "high_fare"), inside).select(
+        F.col("band_id").cast("int"), "file_name", "line_no", "x", "y")
 
 
 def fit_line(points: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -82,6 +72,22 @@ def fit_line_by_pickup_hour(trips: DataFrame) -> DataFrame:
     return fit_line(points, ("hour",))
 
 
+def fit_line_by_payment_type(trips: DataFrame) -> DataFrame:
+    """One fit per payment type over the regression points; quoted and plain codes count as one."""
+    points = trips.where(is_regression_point()).select(
+        F.replace("payment_type", F.lit('"'), F.lit("")).alias("payment_type"),
+        F.col("trip_distance").alias("x"), F.col("fare_amount").alias("y"))
+    return fit_line(points, ("payment_type",))
+
+
+def descent_gap(trace: DataFrame, fit: DataFrame) -> DataFrame:
+    """Distance of every traced step of a descent from the one-row closed-form ``fit``."""
+    slope = F.abs(F.col("slope") - fit.select("slope").scalar())
+    intercept = F.abs(F.col("intercept") - fit.select("intercept").scalar())
+    return trace.select("iteration", slope.alias("slope_gap"), intercept.alias("intercept_gap"),
+                        F.sqrt(slope * slope + intercept * intercept).alias("gap"))
+
+
 def predict(points: DataFrame, fit: DataFrame) -> DataFrame:
     """Add ``y_hat = slope * x + intercept`` and ``residual = y - y_hat`` from a one-row fit."""
     slope = fit.select("slope").scalar()
@@ -150,7 +156,8 @@ class _Stepper:
     def __init__(self, slope, intercept, learning_rate, max_iterations, precision, every):
         self.slope, self.intercept = float(slope), float(intercept)
         self.rate, self.max_iterations, self.precision = learning_rate, max_iterations, precision
-        self.every, self.iterations, self.converged, self.done = every, 0, False, False
+        self.every, self.iterations, self.converged = every, 0, False
+        self.done = max_iterations <= 0
         self.trace = []
 
     def step(self, n, sx, sy, sxy, sxx):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import hour_key
-from tessera.operators.ranking import top_n
+from tessera.operators.ranking import top_n, top_n_per_group
 from tessera.sources.trips import PARSE_TRIPS_SQL
 
 RATE_DECIMALS = 6
@@ -119,24 +119,18 @@ def sum_contributions(contributions: DataFrame) -> DataFrame:
 
 def rankings_from_sums(sums: DataFrame, n: int = 10) -> DataFrame:
     """The three top-``n`` rankings ``(ranking, rank, key, value)`` from summed contributions."""
-    drivers = (sums.where(F.col("g") == "pair").groupBy(F.col("k1").alias("key"))
-               .agg(F.count(F.lit(1)).cast("double").alias("value")))
+    by_key = sums.groupBy("g", F.col("k1").alias("key")).agg(
+        F.count(F.lit(1)).cast("double").alias("pairs"), F.sum("num").alias("num"),
+        F.sum("den").alias("den"))
+    g, num, den = F.col("g"), F.col("num"), F.col("den")
     # seconds are summed first and converted to minutes afterwards, as in the single ranking
-    den = F.when(F.col("g") == "driver", F.col("den") / 60).otherwise(F.col("den"))
-    rates = sums.where(F.col("g") != "pair").select(
-        "g", F.col("k1").alias("key"), F.try_divide(F.col("num"), den).alias("value"))
-    parts = [
-        ("drivers_per_medallion", top_n(drivers, "value", ["key"], n)),
-        ("earnings_per_minute", top_n(rates.where(F.col("g") == "driver").drop("g"), "value",
-                                      ["key"], n, decimals=RATE_DECIMALS)),
-        ("surcharge_per_mile", top_n(rates.where(F.col("g") == "hour").drop("g"), "value",
-                                     ["key"], n, decimals=RATE_DECIMALS)),
-    ]
-    out = None
-    for name, part in parts:
-        part = part.select(F.lit(name).alias("ranking"), "rank", "key", "value")
-        out = part if out is None else out.unionByName(part)
-    return out
+    value = (F.when(g == "pair", F.col("pairs")).when(g == "driver", F.try_divide(num, den / 60))
+             .otherwise(F.try_divide(num, den)))
+    name = (F.when(g == "pair", "drivers_per_medallion").when(g == "driver", "earnings_per_minute")
+            .otherwise("surcharge_per_mile"))
+    rated = by_key.select(name.alias("ranking"), "key", value.alias("value"))
+    return top_n_per_group(rated, ["ranking"], "value", ["key"], n,
+                           decimals=RATE_DECIMALS).select(*RANKING_COLUMNS)
 
 
 def trip_rankings(clean: DataFrame, n: int = 10) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,19 +51,25 @@ def saved_lines(counts: DataFrame) -> DataFrame:
                                               F.col("n").cast("string"), F.lit(")")))
 
 
+def word_count_by_volume(lines: DataFrame) -> DataFrame:
+    """Occurrences of every distinct token in each file."""
+    return (lines.select("file_name", F.explode(space_tokens(F.col("value"))).alias("word"))
+            .groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n")))
+
+
 def approx_top_words(lines: DataFrame, support: float = 0.001, error: float = 0.0002) -> DataFrame:
-    """Frequent tokens and estimated counts from per-task bounded summaries.
-
-    Every task keeps a Misra-Gries summary of at most ``ceil(1 / error)`` counters per
-    partition of its tokens, so memory is bounded whatever the vocabulary.  Summaries are
-    merged with one shuffle keyed by token.  A counter undercounts a token by at most
-    ``error`` times that task's token total, so every reported estimate is within ``error * T``
-    of the true count (T = all tokens); tokens whose estimate reaches ``(support - error) * T``
-    are reported, which includes every token above ``support * T``.
+    """Frequent tokens and estimated counts from one sketch of bounded size.
+
+    A token that makes up more than ``support`` of all tokens is reported; its estimate is off
+    by at most ``error`` times their number.
     """
-    from tessera.operators.frequent import frequent_items
     tokens = lines.select(F.explode(space_tokens(F.col("value"))).alias("word"))
-    return frequent_items(tokens, "word", support, error)
+    kept, tracked = math.ceil(2 / support), math.ceil(2 / error)
+    sketch = tokens.agg(F.expr(f"approx_top_k(word, {kept}, {tracked})").alias("top"),
+                        F.count(F.lit(1)).alias("total"))
+    return sketch.select("total", F.inline("top").alias("word", "n_est")).where(
+        F.col("n_est") >= (support - error) * F.col("total")).select("word", "n_est")
+
 
 
 # Reference SQL (DuckDB): every space-separated token with its 1-based position.

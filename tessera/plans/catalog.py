@@ -17,7 +17,7 @@ from tessera.plans import fit_jobs, search_jobs, trip_jobs, word_jobs
 from tessera.session import scratch_path
 from tessera.sources import documents as doc_source
 from tessera.sources import trips as trip_source
-from tessera.tables import load, spread
+from tessera.tables import load
 
 SEED = 42
 
@@ -25,7 +25,7 @@ SEED = 42
 # --- trips ------------------------------------------------------------------------------
 
 def _trip_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(load(spark, tables, "trip_lines"))
+    return load(spark, tables, "trip_lines")
 
 
 def _parsed(spark, tables):
@@ -142,6 +142,16 @@ def fit_line_by_pickup_hour(spark: SparkSession, tables: str) -> DataFrame:
     return reg.fit_line_by_pickup_hour(_parsed(spark, tables))
 
 
+def fit_line_by_payment_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Closed-form line of every payment type."""
+    return reg.fit_line_by_payment_type(_parsed(spark, tables))
+
+
+def descent_gap(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the full-batch descent is from the closed-form line after every tenth step."""
+    return reg.descent_gap(descent_trace(spark, tables), fit_line(spark, tables))
+
+
 def predict_fares(spark: SparkSession, tables: str) -> DataFrame:
     """Fitted fare and residual of every regression point."""
     points = _points(spark, tables)
@@ -201,7 +211,7 @@ def fare_line_fit_job(spark: SparkSession, tables: str) -> DataFrame:
 # --- words ------------------------------------------------------------------------------
 
 def _book_lines(spark, tables):
-    return spread(load(spark, tables, "book_lines"))
+    return load(spark, tables, "book_lines")
 
 
 def split_words(spark: SparkSession, tables: str) -> DataFrame:
@@ -224,6 +234,11 @@ def top_words(spark: SparkSession, tables: str) -> DataFrame:
     return words.top_words(words.word_count(_book_lines(spark, tables)))
 
 
+def word_count_by_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of every token in each book file."""
+    return words.word_count_by_volume(_book_lines(spark, tables))
+
+
 def approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
     """Frequent tokens with estimated counts from bounded summaries."""
     return words.approx_top_words(_book_lines(spark, tables))
@@ -242,11 +257,10 @@ def word_count_saved(spark: SparkSession, tables: str) -> DataFrame:
 # --- search -----------------------------------------------------------------------------
 
 def _wiki_lines(spark, tables):
-    return spread(load(spark, tables, "wiki_lines"))
+    return load(spark, tables, "wiki_lines")
 
 
 def _wiki_count_source(spark, tables):
-    # counting lines needs no parsing, so the scan is not spread
     return load(spark, tables, "wiki_lines")
 
 

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-MAX_LISTED_FILES = 1000
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -24,19 +21,5 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema: str | None =
 
 
 def new_rows(fresh: DataFrame, existing: DataFrame | None, key: list[str]) -> DataFrame:
-    """Rows of ``fresh`` whose ``key`` (led by ``file_name``) is not yet in ``existing``.
-
-    A line can only be loaded again with its own delivery file, so only the stored keys of
-    the file names present in ``fresh`` are compared.  When those are few they become a
-    literal list that the Parquet reader can use to skip row groups; otherwise a semi-join
-    on the file name narrows the stored keys first.
-    """
-    if existing is None:
-        return fresh
-    names = fresh.select("file_name").distinct().limit(MAX_LISTED_FILES + 1).collect()
-    stored = existing.select(*key)
-    if len(names) <= MAX_LISTED_FILES:
-        stored = stored.where(F.col("file_name").isin([r.file_name for r in names]))
-    else:
-        stored = stored.join(fresh.select("file_name").distinct(), "file_name", "left_semi")
-    return fresh.join(stored, key, "left_anti")
+    """Rows of ``fresh`` whose ``key`` is not yet in ``existing``."""
+    return fresh if existing is None else fresh.join(existing.select(*key), key, "left_anti")

@@ -8,16 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer input splits than cores.
-
-    Raw line tables are parsed with CPU-heavy expressions; a small file stored as a single
-    row group would otherwise be parsed by one task.  Large inputs already have many splits
-    and are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
