@@ -27,6 +27,8 @@ BANDS, ROWS = 20, 3
 BITS = 1024
 #: Documents of one block that a task compares; larger blocks are cut and their parts paired.
 PART = 1024
+#: Rows of the table that keeps texts without possible partners out of the last comparison.
+FILTER_WORDS = 1 << 20
 #: Children of a tree node.
 FAN = 8
 
@@ -156,7 +158,10 @@ def by_group(rows: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
 
 
 def possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that the signature trees leave, with the cell in which they met: (cell, a, b)."""
+    """Pairs that the signature trees leave, one row for each cell of documents that met.
+
+    ``a`` and ``b`` are places in ``ids``.  A cell has at most two parts of a block.
+    """
     members = sets.select("doc_id", F.posexplode("bands").alias("band", "key"))
     blocks = members.groupBy("band", "key").count().where("count > 1")
     parts = F.ceil(F.col("count") / PART).cast("int")
@@ -168,12 +173,11 @@ def possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
     full = cells.join(sets.select("doc_id", "n_shingles", "bitmap", "bands"), "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [], 0
         for group in by_group(batches, ["cell"]):
             n = group.num_rows
             if n < 2:
                 continue
-            ids, own = group.column("doc_id").to_numpy(), group.column("own").to_numpy()
+            own = group.column("own").to_numpy()
             bitmaps = np.frombuffer(b"".join(group.column("bitmap").to_pylist()), dtype=np.uint64).reshape(n, -1)
             i, j = tree_pairs(bitmaps, group.column("n_shingles").to_numpy(), percent)
             bands = np.array(group.column("bands").combine_chunks().flatten()).reshape(n, -1)
@@ -184,15 +188,14 @@ def possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
                 fresh &= own[i] != own[j]
             i, j = i[fresh], j[fresh]
             if len(i):
-                found.append((np.full(len(i), group.column("cell")[0].as_py()), ids[i], ids[j]))
-                size += len(i)
-            if size > 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["cell", "a", "b"])
-                found, size = [], 0
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["cell", "a", "b"])
+                taking_part, place = np.unique(np.concatenate((i, j)), return_inverse=True)
+                yield pa.RecordBatch.from_pydict({
+                    "cell": group.column("cell").slice(0, 1).combine_chunks(),
+                    "ids": pa.array([group.column("doc_id").to_numpy()[taking_part]]),
+                    "a": pa.array([place[:len(i)].astype(np.int32)]), "b": pa.array([place[len(i):].astype(np.int32)])})
 
-    return full.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "cell long, a long, b long")
+    return full.repartition("cell").sortWithinPartitions("cell").mapInArrow(
+        compare, "cell long, ids array<long>, a array<int>, b array<int>")
 
 
 def find_root(parent: dict[int, int], x: int) -> int:
@@ -202,41 +205,53 @@ def find_root(parent: dict[int, int], x: int) -> int:
     return x
 
 
+def possibly_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id may be among ``ids``, so that few texts reach a later join.
+
+    The ids set bits of a table that has at most ``FILTER_WORDS`` rows, whatever their number.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
+    word, bit = F.floor(place / 64), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = ids.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return docs.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def decided(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that join the truly similar documents of each cell, decided on whole sets."""
-    wanted = pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), size)]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "shingles": pa.array(sets, pa.binary())})
 
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = pairs.select("cell", F.explode("ids").alias("doc_id"))
+    texts = possibly_in(docs.select("doc_id", "text"), wanted)
     sets = wanted.join(texts.mapInArrow(sets_of, "doc_id long, shingles binary"), "doc_id")
-    rows = sets.select("cell", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "shingles").unionAll(
-        pairs.select("cell", "a", "b", F.lit(None).cast("binary").alias("shingles")))
+    rows = sets.select("cell", "doc_id", "shingles", *[F.lit(None).cast(t).alias(c) for c, t in (
+        ("ids", "array<long>"), ("a", "array<int>"), ("b", "array<int>"))]).unionAll(pairs.select(
+            "cell", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("binary").alias("shingles"), "ids", "a", "b"))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in by_group(batches, ["cell"]):
-            sets, parent = {}, {}
-            for a, b, raw in zip(*(group.column(c).to_pylist() for c in ("a", "b", "shingles"))):
-                if b is None:
-                    sets[a] = np.frombuffer(raw, dtype=np.uint64)
-                    continue
-                x, y = find_root(parent, a), find_root(parent, b)
+            last = group.num_rows - 1
+            sets = {i: np.frombuffer(raw, dtype=np.uint64) for i, raw in zip(
+                group.column("doc_id").to_pylist()[:last], group.column("shingles").to_pylist())}
+            ids, a, b = (group.column(c)[last].as_py() for c in ("ids", "a", "b"))
+            parent: dict[int, int] = {}
+            for i, j in zip(a, b):
+                x, y = find_root(parent, ids[i]), find_root(parent, ids[j])
                 if x != y:  # ids that are joined already need no further look
-                    small, large = sorted((sets[a], sets[b]), key=len)
+                    small, large = sorted((sets[ids[i]], sets[ids[j]]), key=len)
                     place = np.minimum(np.searchsorted(large, small), len(large) - 1)
                     common = int((large[place] == small).sum())
                     if 100 * common >= percent * (len(small) + len(large) - common):
                         parent[max(x, y)] = min(x, y)
-            joined = [(x, find_root(parent, x)) for x in list(parent)]
-            joined = [(x, root) for x, root in joined if x != root]
+            joined = [(x, root) for x in list(parent) if (root := find_root(parent, x)) != x]
             if joined:
-                a, b = zip(*joined)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                x, root = zip(*joined)
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()), pa.array(root, pa.int64())], ["a", "b"])
 
-    return rows.repartition("cell").sortWithinPartitions("cell", F.col("b").asc_nulls_first()).mapInArrow(decide, "a long, b long")
+    # a cell's pairs follow its sets
+    return rows.repartition("cell").sortWithinPartitions("cell", F.col("doc_id").asc_nulls_last()).mapInArrow(decide, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
