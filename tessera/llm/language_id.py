@@ -139,7 +139,7 @@ def learn(labelled: DataFrame) -> Models:
         mine = np.flatnonzero(language == name)
         mine = mine[np.argsort(key[mine])]
         columns.append(kneser_ney(key[mine], n[mine], every))
-    models = Models(languages, every, np.array([c[0] for c in columns]).T.reshape(len(every), -1), np.array([c[1] for c in columns]))
+    models = Models(languages, every, np.array([c[0] for c in columns]).T.reshape(len(every), len(languages)), np.array([c[1] for c in columns]))
     if languages:
         sample = labelled.orderBy(F.xxhash64("text")).select(F.substring("text", 1, 2000).alias("text"), "lang").limit(CALIBRATION_TEXTS).collect()
         own = {name: [0.0] for name in languages}
