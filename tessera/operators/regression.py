@@ -96,17 +96,17 @@ def predict(points: DataFrame, fit: DataFrame) -> DataFrame:
     return points.withColumn("y_hat", y_hat).withColumn("residual", F.col("y") - F.col("y_hat"))
 
 
-def fit_quality(points: DataFrame, fit: DataFrame) -> DataFrame:
-    """``n``, root mean squared residual and share of variance explained (R squared)."""
-    residuals = predict(points, fit)
-    sums = residuals.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("residual") * F.col("residual")).alias("sse"),
-        (F.var_pop("y") * F.count(F.lit(1))).alias("sst"))
-    return sums.select(
-        "n",
-        F.sqrt(F.try_divide("sse", "n")).alias("rmse"),
-        F.when(F.col("sst") != 0, 1 - F.col("sse") / F.col("sst")).alias("r_squared"))
+def fit_quality(points: DataFrame) -> DataFrame:
+    """``n``, root mean squared residual and share of variance explained (R squared) of the
+    closed-form line, in one scan.
+
+    Both are NULL when all distances are equal, as there is no line then; R squared is also NULL
+    when all fares are equal.
+    """
+    sums = points.agg(F.count(F.lit(1)).alias("n"), F.regr_syy("y", "x").alias("syy"),
+                      F.regr_r2("y", "x").alias("r2"))
+    return sums.select("n", F.sqrt(F.try_divide(F.col("syy") * (1 - F.col("r2")), F.col("n"))).alias("rmse"),
+                       F.when(F.col("syy") != 0, F.col("r2")).alias("r_squared"))
 
 
 def gradient(points: DataFrame, slope: float, intercept: float) -> DataFrame:

@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+COPIES_PER_CHUNK = 100_000
+
 
 def occurrences(df: DataFrame) -> DataFrame:
     """Give every occurrence of a row an identity: identical rows are numbered ``_copy`` = 1..c.
 
     Identical rows are first counted (with partial aggregation), then expanded again, so the
-    numbering needs no ordering of the input and is the same under any partitioning.
+    numbering needs no ordering of the input and is the same under any partitioning.  Copies
+    are numbered in chunks, so a row with billions of copies never becomes one long array.
     """
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return counted.select(*df.columns,
-                          F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    chunks = counted.withColumn("_first", F.explode(F.sequence(
+        F.lit(1).cast("bigint"), F.col("_copies"), F.lit(COPIES_PER_CHUNK).cast("bigint"))))
+    last = F.least(F.col("_copies"), F.col("_first") + COPIES_PER_CHUNK - 1)
+    return chunks.select(*df.columns, F.explode(F.sequence(F.col("_first"), last)).alias("_copy"))
 
 
 def draw_key(columns: list[str], seed: int, rep: int | Column) -> Column:

@@ -8,10 +8,9 @@ by its positions) safe at any corpus size.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from tessera.sources.documents import PARSE_DOCUMENTS_SQL
 
 VOCABULARY_SIZE = 20000
 SCORE_DECIMALS = 9
+REQUEST_ROWS_PER_BROADCAST = 1_000_000
 
 
 def tokenize_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,46 +164,75 @@ def query_weights(queries: DataFrame, vocab: DataFrame, idf: DataFrame) -> DataF
         "query_id", "pos", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
-def _contributions(qw: DataFrame, doc_weights: DataFrame) -> DataFrame:
-    return (qw.join(doc_weights.select("doc_id", "pos", F.col("weight").alias("dw")), "pos")
-            .select("query_id", "doc_id", (F.col("weight") * F.col("dw")).alias("c")))
-
-
 def score_documents(qw: DataFrame, doc_weights: DataFrame) -> DataFrame:
     """Raw dot product of each request with each document sharing a position.
 
     The join is on position; Spark's adaptive execution broadcasts the request side when its
     measured size is small and otherwise shuffles both sides, splitting skewed positions.
     """
-    return (_contributions(qw, doc_weights).groupBy("query_id", "doc_id")
-            .agg(F.sum("c").alias("score")))
+    return (qw.join(doc_weights.select("doc_id", "pos", F.col("weight").alias("dw")), "pos")
+            .groupBy("query_id", "doc_id").agg(F.sum(F.col("weight") * F.col("dw")).alias("score")))
+
+
+def _eligible_requests(queries: DataFrame, qw: DataFrame) -> DataFrame:
+    return (queries.where(F.col("k") >= 1).select("query_id", "k")
+            .join(qw.select("query_id").distinct(), "query_id", "left_semi"))
+
+
+def _best_scored(qw: DataFrame, doc_weights: DataFrame, eligible: DataFrame, k_max: int) -> DataFrame:
+    """The ``k`` best documents per request among those that share a position with it.
+
+    Document weights are dealt by document once.  Request weights are broadcast in parts of
+    about ``REQUEST_ROWS_PER_BROADCAST`` rows, so each task sums its own documents' scores and
+    sends only ``k`` of them per request on.
+    """
+    by_doc = doc_weights.select("doc_id", "pos", F.col("weight").alias("dw")).repartition("doc_id")
+    parts = math.ceil(qw.count() / REQUEST_ROWS_PER_BROADCAST)
+    best = None
+    for part in range(parts):
+        of_part = F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part
+        scores = (by_doc.join(F.broadcast(qw.where(of_part)), "pos").groupBy("query_id", "doc_id")
+                  .agg(F.sum(F.col("weight") * F.col("dw")).alias("score")))
+        kept = top_n_per_group(scores.join(F.broadcast(eligible.where(of_part)), "query_id"),
+                               ["query_id"], "score", ["doc_id"], n="k", decimals=SCORE_DECIMALS,
+                               max_n=k_max).select("query_id", "doc_id", "score")
+        best = kept if best is None else best.unionByName(kept)
+    return best
+
+
+def _smallest_ids(eligible: DataFrame, doc_ids: DataFrame, k_max: int) -> DataFrame:
+    """Each request with the ``k`` smallest document ids: documents that score 0 tie, so these
+    are the only ones that can fill a short list."""
+    smallest = doc_ids.orderBy("doc_id").limit(k_max)
+    smallest = smallest.select("doc_id", F.row_number().over(Window.orderBy("doc_id")).alias("doc_rank"))
+    last = F.least(F.col("k"), smallest.agg(F.count(F.lit(1)).cast("int")).scalar())
+    places = eligible.where(last >= 1).select("query_id", F.explode(F.sequence(F.lit(1), last)).alias("doc_rank"))
+    return places.join(smallest, "doc_rank").select("query_id", "doc_id")
+
+
+def _filled_lists(best: DataFrame, fillers: DataFrame, eligible: DataFrame, k_max: int) -> DataFrame:
+    """Lists of ``k`` documents from scored ones and from ``fillers``, which score 0 at least."""
+    scores = best.unionByName(fillers.withColumn("score", F.lit(0.0))).groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
+    ranked = top_n_per_group(scores.join(eligible, "query_id"), ["query_id"], "score",
+                             ["doc_id"], n="k", decimals=SCORE_DECIMALS, max_n=k_max)
+    return ranked.select(F.col("query_id").cast("bigint"), "rank", "doc_id", "score")
 
 
 def nearest_documents(queries: DataFrame, qw: DataFrame, index: TfIdfIndex) -> DataFrame:
     """The ``k`` best indexed documents per request, zero scores eligible.
 
-    Order: score rounded to 9 decimals descending, then doc_id ascending.  Documents that
-    share no position score 0 and all tie, so only the ``k`` smallest indexed ids can fill a
-    list; those are added as zero contributions instead of scoring every document.  Requests
-    with null text, no vocabulary term or ``k < 1`` give no rows.
+    Order: score rounded to 9 decimals descending, then doc_id ascending.  Requests with null
+    text, no vocabulary term or ``k < 1`` give no rows.
     """
-    eligible = (queries.where(F.col("k") >= 1).select("query_id", "k")
-                .join(qw.select("query_id").distinct(), "query_id", "left_semi"))
+    qw = materialize(qw, "request-weights")
+    eligible = _eligible_requests(queries, qw)
     k_max = eligible.agg(F.max("k")).first()[0]
-    schema = "query_id bigint, rank int, doc_id string, score double"
     if k_max is None:
+        schema = "query_id bigint, rank int, doc_id string, score double"
         return queries.sparkSession.createDataFrame([], schema)
-    smallest = index.doc_ids().orderBy("doc_id").limit(int(k_max))
-    smallest = smallest.select("doc_id", F.row_number().over(Window.orderBy("doc_id"))
-                               .alias("doc_rank"))
-    zeros = (eligible.join(F.broadcast(smallest), F.col("doc_rank") <= F.col("k"))
-             .select("query_id", "doc_id", F.lit(0.0).alias("c")))
-    active = qw.join(eligible.select("query_id"), "query_id", "left_semi")
-    scores = (_contributions(active, index.weights).unionByName(zeros)
-              .groupBy("query_id", "doc_id").agg(F.sum("c").alias("score")))
-    ranked = top_n_per_group(scores.join(eligible, "query_id"), ["query_id"], "score",
-                             ["doc_id"], n="k", decimals=SCORE_DECIMALS, max_n=int(k_max))
-    return ranked.select(F.col("query_id").cast("bigint"), "rank", "doc_id", "score")
+    best = _best_scored(qw, index.weights, eligible, int(k_max))
+    fillers = _smallest_ids(eligible, index.doc_ids(), int(k_max))
+    return _filled_lists(best, fillers, eligible, int(k_max))
 
 
 def knn_vote(neighbours: DataFrame, label: str = "doc_id") -> DataFrame:
@@ -242,22 +271,18 @@ def export_document_vectors(weights: DataFrame, vocab: DataFrame) -> DataFrame:
     """Dense weight vector per indexed document: slot ``i`` holds the weight at ``pos = i``.
 
     A document's entries (at most the vocabulary size) are gathered by one shuffle keyed by
-    document, then scattered into a zero vector of the vocabulary's length in Arrow batches.
+    document and sorted; the gaps between them are filled with zeros.
     """
     size = vocab.count()  # at most the vocabulary cap
+    entries = weights.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pos", "weight"))).alias("e"))
+    entries = entries.withColumn("before", F.concat(F.array(F.lit(-1)), F.col("e.pos")))
 
-    @F.pandas_udf("array<double>")
-    def scatter(positions: pd.Series, values: pd.Series) -> pd.Series:
-        out = []
-        for pos, val in zip(positions, values):
-            dense = np.zeros(size)
-            dense[np.asarray(pos, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
-            out.append(dense)
-        return pd.Series(out)
+    def slots(entry, i):
+        gap = entry["pos"] - F.get("before", i) - 1
+        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(entry["weight"]))
 
-    entries = weights.groupBy("doc_id").agg(F.collect_list("pos").alias("p"),
-                                            F.collect_list("weight").alias("w"))
-    return entries.select("doc_id", scatter("p", "w").alias("weights"))
+    tail = F.array_repeat(F.lit(0.0), F.lit(size - 1) - F.element_at("before", -1))
+    return entries.select("doc_id", F.concat(F.flatten(F.transform("e", slots)), tail).alias("weights"))
 
 
 def top_terms_per_document(weights: DataFrame, n: int = 10) -> DataFrame:
@@ -397,48 +422,37 @@ WHERE rank <= 10
 """
 
 
-def champion_lists(weights: DataFrame, per_position: int) -> DataFrame:
-    """For every position, its ``per_position`` highest-weighted documents (ties by doc_id).
-
-    A per-position top-k: Spark cuts each position's list inside every task before the
-    shuffle, so a term found in every document costs at most ``per_position`` rows per task.
-    """
-    ranked = top_n_per_group(weights, ["pos"], "weight", ["doc_id"], per_position)
-    return ranked.select("pos", "doc_id", "weight")
+def heaviest_terms(qw: DataFrame, share: float) -> DataFrame:
+    """Each request's heaviest terms that together hold at least ``share`` of its weight."""
+    heavier = Window.partitionBy("query_id").orderBy(F.desc("weight"), "pos").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("weight").over(heavier), F.lit(0.0))
+    total = F.sum("weight").over(Window.partitionBy("query_id"))
+    return (qw.withColumn("_before", before).withColumn("_total", total)
+            .where(F.col("_before") <= share * F.col("_total")).select(*qw.columns))
 
 
 def approx_nearest_documents(queries: DataFrame, qw: DataFrame, index: TfIdfIndex,
-                             champions: DataFrame) -> DataFrame:
-    """Approximate ``k`` nearest documents from champion lists, with exact scores.
-
-    Candidates are the champion documents of a request's positions, so a request touches at
-    most ``per_position`` documents per term instead of every posting.  Each candidate's
-    score is then recomputed exactly over all of the request's positions, and, as in the
-    exact search, the smallest indexed ids fill lists that stay short with zero scores.
-    Recall is lost only for documents that are in no champion list of the request's terms.
+                             share: float = 0.9) -> DataFrame:
+    """Approximate ``k`` nearest documents with exact scores.
+
+    Every document that holds one of a request's heaviest terms is a candidate.  The terms left
+    out are the common ones, which have the longest lists of documents and add little to a
+    score.  A document is missed only if it shares nothing but those terms with the request.
     """
-    eligible = (queries.where(F.col("k") >= 1).select("query_id", "k")
-                .join(qw.select("query_id").distinct(), "query_id", "left_semi"))
+    qw = materialize(qw, "request-weights")
+    eligible = _eligible_requests(queries, qw)
     k_max = eligible.agg(F.max("k")).first()[0]
-    schema = "query_id bigint, rank int, doc_id string, score double"
     if k_max is None:
+        schema = "query_id bigint, rank int, doc_id string, score double"
         return queries.sparkSession.createDataFrame([], schema)
-    active = qw.join(eligible.select("query_id"), "query_id", "left_semi")
-    candidates = active.join(champions.select("pos", "doc_id"), "pos") \
-        .select("query_id", "doc_id").distinct()
-    exact = (candidates.join(active, "query_id")
-             .join(index.weights.select("doc_id", "pos", F.col("weight").alias("dw")),
-                   ["doc_id", "pos"])
-             .select("query_id", "doc_id", (F.col("weight") * F.col("dw")).alias("c")))
-    smallest = index.doc_ids().orderBy("doc_id").limit(int(k_max))
-    smallest = smallest.select("doc_id", F.row_number().over(Window.orderBy("doc_id"))
-                               .alias("doc_rank"))
-    zeros = (eligible.join(F.broadcast(smallest), F.col("doc_rank") <= F.col("k"))
-             .select("query_id", "doc_id", F.lit(0.0).alias("c")))
-    scores = exact.unionByName(zeros).groupBy("query_id", "doc_id").agg(F.sum("c").alias("score"))
-    ranked = top_n_per_group(scores.join(eligible, "query_id"), ["query_id"], "score",
-                             ["doc_id"], n="k", decimals=SCORE_DECIMALS, max_n=int(k_max))
-    return ranked.select(F.col("query_id").cast("bigint"), "rank", "doc_id", "score")
+    fillers = _smallest_ids(eligible, index.doc_ids(), int(k_max))
+    candidates = (heaviest_terms(qw, share).join(index.weights.select("pos", "doc_id"), "pos")
+                  .select("query_id", "doc_id").unionByName(fillers).distinct())
+    exact = (candidates.join(qw, "query_id")
+             .join(index.weights.select("doc_id", "pos", F.col("weight").alias("dw")), ["doc_id", "pos"])
+             .groupBy("query_id", "doc_id").agg(F.sum(F.col("weight") * F.col("dw")).alias("score")))
+    return _filled_lists(exact, fillers, eligible, int(k_max))
 
 
 def knn_category_classify(weights: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:

@@ -161,7 +161,7 @@ def predict_fares(spark: SparkSession, tables: str) -> DataFrame:
 def fit_quality(spark: SparkSession, tables: str) -> DataFrame:
     """RMSE and R squared of the closed-form line."""
     points = _points(spark, tables)
-    return reg.fit_quality(points, reg.fit_line(points))
+    return reg.fit_quality(points)
 
 
 def fare_gradient(spark: SparkSession, tables: str) -> DataFrame:
@@ -357,7 +357,7 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _nearest(spark, tables):
-    index = _index(spark, tables)
+    index = _index(spark, tables).materialize()
     requests = _requests(spark, tables)
     qw = search.query_weights(requests, index.vocabulary, index.idf)
     return search.nearest_documents(requests, qw, index)
@@ -400,12 +400,11 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_nearest_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate k nearest documents from per-term champion lists, exact scores."""
+    """Approximate k nearest documents from the requests' heaviest terms, exact scores."""
     index = _index(spark, tables).materialize()
     requests = _requests(spark, tables)
     qw = search.query_weights(requests, index.vocabulary, index.idf)
-    champions = search.champion_lists(index.weights, 200)
-    return search.approx_nearest_documents(requests, qw, index, champions)
+    return search.approx_nearest_documents(requests, qw, index)
 
 
 def wiki_knn_search(spark: SparkSession, tables: str) -> DataFrame:

@@ -49,7 +49,8 @@ def ingest_trip_lines(lines: DataFrame, table_path: str, rejects_path: str) -> D
     """
     spark = lines.sparkSession
     fresh = typed_trip_rows(lines)
-    fresh = new_rows(fresh, read_parquet_if_exists(spark, table_path), LINE_KEY)
+    schema = fresh.schema  # declared, as a table without rows or dates cannot tell its types
+    fresh = new_rows(fresh, read_parquet_if_exists(spark, table_path, schema), LINE_KEY)
     # Range partitioning by date (then line) gives each task a contiguous slice of dates, so
     # a task writes few files, and one very large date is still split over several tasks.
     # Sorting inside each task keeps each file's file_name range narrow, so the re-run check
@@ -61,7 +62,7 @@ def ingest_trip_lines(lines: DataFrame, table_path: str, rejects_path: str) -> D
     rejects = trip_line_rejects(lines)
     rejects = new_rows(rejects, read_parquet_if_exists(spark, rejects_path), LINE_KEY)
     rejects.write.mode("append").parquet(rejects_path)
-    return spark.read.parquet(table_path).select(*TRIP_TABLE_COLUMNS)
+    return spark.read.schema(schema).parquet(table_path).select(*TRIP_TABLE_COLUMNS)
 
 
 def latest_versions(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:

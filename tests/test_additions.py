@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import math
 
-from tessera.operators import regression, words
+from pyspark.sql import functions as F
+
+from tessera.operators import regression, sampling, search, words
+from tessera.plans import trip_jobs
+from tessera.session import scratch_path
 
 
 def trips(spark, rows):
@@ -47,3 +51,32 @@ def test_frequent_words_are_all_found(spark):
     lines = spark.createDataFrame([("f", "often " * 20 + f"w{k}") for k in range(300)], "file_name string, value string")
     found = {r["word"]: r["n_est"] for r in words.approx_top_words(lines, 0.1, 0.01).collect()}
     assert set(found) == {"often"} and abs(found["often"] - 6000) <= 63
+
+
+def test_delivery_with_only_a_header(spark):
+    header = ",".join(["medallion"] + [f"f{k}" for k in range(16)])
+    lines = spark.createDataFrame([("a.csv", 1, header, None)],
+                                  "file_name string, line_no long, value string, ingest_ts timestamp")
+    base = scratch_path(spark, "header-only")
+    for _ in range(2):
+        found = trip_jobs.ingest_trip_lines(lines, f"{base}/trips", f"{base}/rejects")
+        assert found.count() == 0 and dict(found.dtypes)["pickup_date"] == "date"
+
+
+def test_sample_of_a_very_frequent_row(spark):
+    rows = spark.range(250_000).select((F.col("id") < 0).alias("x"))
+    assert sampling.occurrences(rows).agg(F.count_distinct("_copy"), F.max("_copy")).first()[:] == (250_000, 250_000)
+
+
+def test_dense_vectors_fill_gaps(spark):
+    weights = spark.createDataFrame([("a", 3, 0.5), ("a", 1, 2.0), ("b", 0, 1.0)], "doc_id string, pos int, weight double")
+    vocab = spark.createDataFrame([(k, str(k)) for k in range(5)], "pos int, term string")
+    found = dict(search.export_document_vectors(weights, vocab).collect())
+    assert found == {"a": [0.0, 2.0, 0.0, 0.5, 0.0], "b": [1.0, 0.0, 0.0, 0.0, 0.0]}
+
+
+def test_fit_quality_of_level_fares_and_single_distances(spark):
+    def quality(rows):
+        return tuple(regression.fit_quality(spark.createDataFrame(rows, "x double, y double")).first())
+    assert quality([(1.0, 5.0), (2.0, 5.0)]) == (2, 0.0, None)
+    assert quality([(1.0, 5.0), (1.0, 6.0)]) == (2, None, None)
