@@ -73,7 +73,8 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         self.cuts = forced_cuts(tokenizer_json)
         self.special = [t["content"].encode() for t in json.loads(tokenizer_json)["added_tokens"]]
-        self.known: dict[bytes, tuple[bytes, str]] = {}
+        self.ids: dict[bytes, bytes] = {}
+        self.pairs: dict[bytes, tuple[bytes, str]] = {}
         self.normalize = self.tokenizer.normalizer.normalize_str
         self.merge = self.tokenizer.model.tokenize
         self.shown = {b: c for c, b in byte_alphabet().items()}
@@ -91,7 +92,7 @@ class FragmentEncoder:
         # a special token counts only as it is written, so its look-alikes keep their case
         return (raw if any(s in lowered for s in self.special) else lowered).split()
 
-    def learn(self, fragments: list[bytes]) -> None:
+    def learn(self, fragments: list[bytes], decode: bool) -> None:
         """Encode fragments that this worker has not met.
 
         A fragment of letters alone is a single word to the tokenizer, so its merges can be
@@ -105,33 +106,46 @@ class FragmentEncoder:
             if word.isalpha():
                 tokens = self.merge(word if word.isascii() else
                                     word.encode().decode("latin-1").translate(self.shown))
-                self.known[fragment] = (b"".join([self.pack(t.id) for t in tokens]),
-                                        " ".join([t.value for t in tokens]))
+                ids = b"".join([self.pack(t.id) for t in tokens])
+                if decode:
+                    self.pairs[fragment] = ids, " ".join([t.value for t in tokens])
+                else:
+                    self.ids[fragment] = ids
             else:
                 others.append(fragment)
-        for fragment, (ids, string) in zip(others, self.encode_whole([f.decode() for f in others])):
-            self.known[fragment] = ids, string
+        for fragment, (ids, string) in zip(others, self.encode_whole([f.decode() for f in others], decode)):
+            if decode:
+                self.pairs[fragment] = ids, string
+            else:
+                self.ids[fragment] = ids
 
-    def encode_whole(self, texts: list[str]) -> list[tuple[bytes, str]]:
+    def encode_whole(self, texts: list[str], decode: bool) -> list[tuple[bytes, str]]:
         """Encode and decode texts as they are, without cutting them."""
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        strings = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        strings = self.tokenizer.decode_batch(ids, skip_special_tokens=False) if decode else [""] * len(ids)
         return [(np.array(i, dtype="<u4").tobytes(), s) for i, s in zip(ids, strings)]
 
-    def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
-        """Little-endian 32-bit ids of each text and the text that they decode to."""
-        if len(self.known) > REMEMBERED_FRAGMENTS:
-            self.known.clear()
+    def encode(self, texts: list[str | None], decode: bool = True) -> list[tuple[bytes, str]]:
+        """Little-endian 32-bit ids of each text and the text that they decode to.
+
+        Without ``decode`` the second part is empty.
+        """
+        known = self.pairs if decode else self.ids
+        if len(known) > REMEMBERED_FRAGMENTS:
+            known.clear()
         found = []
         for text in texts:
             parts = self.fragments(text or "")
-            new = [f for f in set(parts) if f not in self.known]
+            new = set(parts).difference(known)
             if new and (len(new) > REMEMBERED_FRAGMENTS // 4 or max(map(len, new)) > LONGEST_REMEMBERED):
-                found += self.encode_whole([text])
+                found += self.encode_whole([text], decode)
                 continue
-            self.learn(new)
-            pairs = [self.known[f] for f in parts]
-            found.append((b"".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs if p[1]])))
+            self.learn(list(new), decode)
+            if decode:
+                pairs = [known[f] for f in parts]
+                found.append((b"".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs if p[1]])))
+            else:
+                found.append((b"".join(map(known.__getitem__, parts)), ""))
         return found
 
 
@@ -167,7 +181,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text: str = "text",
         for whole in batches:
             for start in range(0, whole.num_rows, DOCUMENTS_PER_BATCH):
                 batch = whole.slice(start, DOCUMENTS_PER_BATCH)
-                found = encoder.encode(batch.column(text).to_pylist())
+                found = encoder.encode(batch.column(text).to_pylist(), decode)
                 columns = {name: batch.column(name) for name in batch.schema.names}
                 columns["ids"] = pa.array([f[0] for f in found], pa.binary())
                 columns["n_tokens"] = pa.array([len(f[0]) // 4 for f in found], pa.int64())

@@ -112,7 +112,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int |
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                numbers = encoder.encode([text.as_py()])[0][0] + end
+                numbers = encoder.encode([text.as_py()], decode=False)[0][0] + end
                 ids.append(doc_id.as_py())
                 lengths.append(len(numbers) // 4)
                 parts.append(numbers)
