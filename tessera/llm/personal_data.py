@@ -19,7 +19,7 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A token that could identify somebody: it holds a digit or an at sign.
+#: A token that could identify somebody: it holds a digit or an at sign; without an at sign it needs three digits.
 CANDIDATE = r"(?<![A-Za-z0-9@._+-])[A-Za-z0-9@._+-]*[0-9@][A-Za-z0-9@._+-]*"
 
 CONTEXT = 60
@@ -57,8 +57,8 @@ def known_spans(text: Column) -> Column:
         find_spans(text, IP, is_ip, r"[0-9]\.[0-9]", CONTEXT).alias("ip"),
         find_spans(text, CARD, is_card, r"[0-9][\x20-]?[0-9]", CONTEXT).alias("card"),
         find_spans(text, PHONE, lambda hit: F.length(digits_of(hit)).between(9, 15), r"\+[0-9]", CONTEXT).alias("phone"),
-        find_spans(text, CANDIDATE, lambda hit: (F.length(hit) >= 6) & (F.length(digits_of(hit)) >= 3),
-                   "[0-9]", CONTEXT).alias("candidate"))
+        find_spans(text, CANDIDATE, lambda hit: (F.length(hit) >= 6) & (hit.contains("@") | (F.length(digits_of(hit)) >= 3)),
+                   "[0-9@]", CONTEXT).alias("candidate"))
     return let(found, lambda s: F.struct(
         *[s[kind].alias(kind) for kind in KINDS],
         outside(s["candidate"], F.concat(*[s[kind] for kind in KINDS])).cast(f"array<{SPAN}>").alias("candidate")))

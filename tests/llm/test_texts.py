@@ -103,6 +103,17 @@ def test_words_before_known_identifiers_reveal_unknown_ones(spark):
     assert clean[13] == texts[13] and clean[15] is None
 
 
+def test_identifiers_without_digits_are_found_and_masked(spark):
+    # invented people
+    texts = [f"please write to person{k}@mail.example.org today" for k in range(12)]
+    texts += ["please write to jane@intranet today", "please write to @jane_doe today", "meet @ noon or see @jane_doe there"]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: [s["hit"] for s in r["other"]] for r in personal_data.find_personal_data(docs).collect()}
+    assert [found[k] for k in (12, 13, 14)] == [["jane@intranet"], ["@jane_doe"], []]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(docs).collect()}
+    assert clean[12] == clean[13] == "please write to <other> today" and clean[14] == texts[14]
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, "w " * (1 + k % 40), None if k % 7 == 0 else "abc"[k % 3] if k % 5 else "a") for k in range(600)] + [(600, None, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
