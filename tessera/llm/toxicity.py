@@ -19,26 +19,36 @@ from tessera.llm.hashing import TERMS, grouped, hash_words
 
 #: Labelled texts that the model is fitted on at most, chosen by the hash of their id.
 TRAINING_TEXTS = 20_000
-#: Terms that the model knows at most, the most telling ones of the training texts.
-MODEL_TERMS = 1024
-MIN_TEXTS = 5
+#: Every term falls into one of so many buckets, so the model's size does not grow with the corpus.
+BUCKETS = 1 << 18
 FACTORS = 8
 PREFIXES = (4, 5)
 THRESHOLD = 0.7
+#: Texts per gradient step, passes over the training texts, and the steps made at least.
+STEP_TEXTS, PASSES, MIN_STEPS = 256, 6, 300
+
+
+def sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Sums of the values between neighbouring edges; zero where there are none."""
+    total = np.zeros((len(edges) - 1, *values.shape[1:]), dtype=np.float32)
+    filled = edges[1:] > edges[:-1]
+    if filled.any():
+        total[filled] = np.add.reduceat(values, edges[:-1][filled], axis=0)
+    return total
 
 
 @dataclass
 class Model:
-    terms: np.ndarray  # sorted hashes
     bias: float
-    weights: np.ndarray
-    vectors: np.ndarray
+    weights: np.ndarray  # one for each bucket
+    vectors: np.ndarray  # buckets by factors
 
-    def score(self, present: np.ndarray) -> np.ndarray:
-        """Probability of the label for rows of a 0/1 matrix over the terms."""
-        product = present @ self.vectors
-        pairs = 0.5 * (product ** 2 - present @ self.vectors ** 2).sum(axis=1)
-        return 1 / (1 + np.exp(-np.clip(self.bias + present @ self.weights + pairs, -30, 30)))
+    def score(self, edges: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of the label, and sum of the vectors, of texts given by their buckets."""
+        vectors = self.vectors[buckets]
+        product = sums(vectors, edges)
+        pairs = 0.5 * ((product ** 2).sum(axis=1) - sums((vectors ** 2).sum(axis=1), edges))
+        return 1 / (1 + np.exp(-np.clip(self.bias + sums(self.weights[buckets], edges) + pairs, -30, 30))), product
 
 
 def text_terms(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -51,108 +61,98 @@ def text_terms(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray,
         yield first, after, np.tile(owner, len(terms)), np.concatenate(terms)
 
 
-def presence(texts: list[str | None], known: np.ndarray) -> np.ndarray:
-    """0/1 matrix of the known terms in each text."""
-    found = np.zeros((len(texts), len(known)), dtype=np.float32)
-    for first, _, owner, terms in text_terms(texts):
-        place = np.minimum(np.searchsorted(known, terms), max(len(known) - 1, 0))
-        hit = np.flatnonzero(known[place] == terms) if len(known) else np.zeros(0, dtype=int)
-        found[first + owner[hit], place[hit]] = 1
-    return found
+def text_buckets(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of texts, in order: where each text's buckets begin and end, and the distinct buckets."""
+    for first, after, owner, terms in text_terms(texts):
+        pairs = np.unique(owner.astype(np.int64) * BUCKETS + (terms % np.uint64(BUCKETS)).astype(np.int64))
+        yield np.searchsorted(pairs, np.arange(after - first + 1) * BUCKETS), (pairs % BUCKETS).astype(np.int32)
 
 
-def telling_terms(labelled: DataFrame) -> np.ndarray:
-    """The terms whose share of toxic texts stands out most, from rows (text, label)."""
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            label = np.array(batch.column("label").to_pylist(), dtype=np.int64)
-            for first, _, owner, terms in text_terms(batch.column("text").to_pylist()):
-                pairs = np.unique(np.rec.fromarrays([terms, owner]))
-                distinct, place = np.unique(pairs.f0, return_inverse=True)
-                toxic = np.bincount(place, weights=label[first + pairs.f1], minlength=len(distinct))
-                all_ = np.bincount(place, minlength=len(distinct))
-                seen = toxic > 0  # others cannot speak for the label
-                yield pa.RecordBatch.from_pydict({
-                    "term": pa.array(distinct[seen].view(np.int64)), "toxic": pa.array(toxic[seen].astype(np.int64)),
-                    "n": pa.array(all_[seen].astype(np.int64))})
-
-    totals = labelled.agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).first()
-    share = (totals["toxic"] or 0) / max(totals["n"], 1)
-    found = labelled.mapInArrow(counts, "term long, toxic long, n long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where(F.col("toxic") >= MIN_TEXTS)
-    gain = F.col("toxic") * F.log((F.col("toxic") / F.col("n")) / F.lit(max(share, 1e-9)))
-    top = found.where(F.col("toxic") > 2 * share * F.col("n")).orderBy(gain.desc(), "term").limit(MODEL_TERMS)
-    return np.sort(np.array([r["term"] for r in top.select("term").collect()], dtype=np.int64).view(np.uint64))
-
-
-def fit_machine(present: np.ndarray, label: np.ndarray, terms: np.ndarray, steps: int = 300, rate: float = 0.05,
-                decay: float = 1e-4) -> Model:
-    """Fit bias, weights and vectors to the labels by gradient steps with adaptive rates."""
-    rng = np.random.default_rng(3)
-    rows, place = np.unique(np.column_stack([present, label]), axis=0, return_inverse=True)
-    present, label = rows[:, :-1], rows[:, -1]
-    share = np.bincount(place.ravel()) / len(place.ravel())
-    model = Model(terms, float(np.log((label @ share + 1e-3) / (1 - label @ share + 1e-3))),
-                  np.zeros(len(terms), dtype=np.float32), rng.normal(0, 0.05, (len(terms), FACTORS)).astype(np.float32))
-    moments = [[0.0, 0.0] for _ in range(3)]
-    for step in range(1, steps + 1):
-        error = ((model.score(present) - label) * share).astype(np.float32)
-        product = present @ model.vectors
-        pull = present.T @ error
-        slopes = [error.sum(), pull + decay * model.weights,
-                  present.T @ (error[:, None] * product) - pull[:, None] * model.vectors + decay * model.vectors]
-        moves = []
-        for slope, moment in zip(slopes, moments):
-            moment[0] = 0.9 * moment[0] + 0.1 * slope
-            moment[1] = 0.999 * moment[1] + 0.001 * slope ** 2
-            moves.append(rate * (moment[0] / (1 - 0.9 ** step)) / (np.sqrt(moment[1] / (1 - 0.999 ** step)) + 1e-8))
-        model.bias -= float(moves[0])
-        model.weights = (model.weights - moves[1]).astype(np.float32)
-        model.vectors = (model.vectors - moves[2]).astype(np.float32)
+def fit_machine(edges: np.ndarray, buckets: np.ndarray, label: np.ndarray, rate: float = 1.0, sparsity: float = 10.0,
+                vector_rate: float = 0.002, decay: float = 1e-3) -> Model:
+    """Fit bias, weights and vectors to the labels of texts given by their buckets.
+
+    Weights follow the regularised leader: one stays at zero until the slopes of its bucket add up
+    to more than ``sparsity``, so the many rare terms do not learn single texts by heart.
+    """
+    rng, share = np.random.default_rng(3), label.mean()
+    model = Model(float(np.log((share + 1e-3) / (1 - share + 1e-3))), np.zeros(BUCKETS, dtype=np.float32),
+                  rng.normal(0, 1e-3, (BUCKETS, FACTORS)).astype(np.float32))
+    steps = []
+    for start in range(0, len(label), STEP_TEXTS):
+        own = edges[start:start + STEP_TEXTS + 1]
+        part = buckets[own[0]:own[-1]]
+        order = np.argsort(part, kind="stable")
+        distinct, begin = np.unique(part[order], return_index=True)
+        owner = np.repeat(np.arange(len(own) - 1, dtype=np.int16), np.diff(own))[order]
+        steps.append((own - own[0], part, label[start:start + STEP_TEXTS], distinct, np.append(begin, len(part)), owner))
+    lead, squares = np.zeros(BUCKETS, dtype=np.float32), np.zeros(BUCKETS, dtype=np.float32)
+    vector_squares, bias_squares = np.ones(BUCKETS, dtype=np.float32), 1.0
+    for _ in range(max(PASSES, -(-MIN_STEPS // len(steps)))):
+        for own, part, wanted, distinct, begin, owner in steps:
+            found, product = model.score(own, part)
+            error = (found - wanted).astype(np.float32)
+            slope = sums(error[owner], begin)
+            vectors = model.vectors[distinct]
+            turn = sums((error[:, None] * product)[owner], begin) - slope[:, None] * vectors + decay * vectors
+            before = squares[distinct]
+            after = before + slope ** 2
+            lead[distinct] += slope - (np.sqrt(after) - np.sqrt(before)) / rate * model.weights[distinct]
+            squares[distinct] = after
+            pull = lead[distinct]
+            model.weights[distinct] = -np.sign(pull) * np.maximum(np.abs(pull) - sparsity, 0) * rate / (1 + np.sqrt(after))
+            vector_squares[distinct] += (turn ** 2).mean(axis=1)
+            model.vectors[distinct] = vectors - vector_rate * turn / np.sqrt(vector_squares[distinct])[:, None]
+            bias_squares += float(error.sum()) ** 2
+            model.bias -= rate * float(error.sum()) / bias_squares ** 0.5
     return model
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit a model on documents (doc_id, text) and labels (doc_id, label 0 or 1).
 
-    Null labels and null texts are ignored.  At most ``TRAINING_TEXTS`` labelled texts are
-    used; without any toxic one the model gives every text the same low score.
+    Null labels and null texts are ignored.  At most ``TRAINING_TEXTS`` labelled texts are used,
+    with all of their terms; without any toxic one the model gives every text the same low score.
+    The driver holds a few bytes for each distinct term of each training text.
     """
     chosen = labels.where("label is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label")).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
     # at most TRAINING_TEXTS pairs of numbers
-    labelled = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "label")
-    terms = telling_terms(labelled)
+    labelled = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select(
+        F.xxhash64("text").alias("place"), "text", "label")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = presence(batch.column("text").to_pylist(), terms)
-            yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "terms": pa.array(
-                [np.flatnonzero(f).tolist() for f in found], pa.list_(pa.int32()))})
-
-    seen = labelled.mapInArrow(rows, "label int, terms array<int>").groupBy("label", "terms").count().collect()
-    seen.sort(key=lambda r: (r["label"], r["terms"]))
-    present = np.zeros((len(seen), len(terms)), dtype=np.float32)
-    for k, row in enumerate(seen):
-        present[k, row["terms"]] = 1
-    times, label = np.array([r["count"] for r in seen], dtype=int), np.array([r["label"] for r in seen], dtype=np.float32)
-    if not len(seen) or not label.any():
-        return Model(terms[:0], -6.0, np.zeros(0, dtype=np.float32), np.zeros((0, FACTORS), dtype=np.float32))
-    return fit_machine(np.repeat(present, times, axis=0), np.repeat(label, times), terms)
+            first = 0
+            for edges, buckets in text_buckets(batch.column("text").to_pylist()):
+                part = batch.slice(first, len(edges) - 1)
+                first += len(edges) - 1
+                yield pa.RecordBatch.from_pydict({"place": part.column("place"), "label": part.column("label"), "buckets":
+                                                  pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(buckets))})
+
+    # the same order, and so the same model, however the texts are stored
+    seen = labelled.mapInArrow(rows, "place long, label int, buckets array<int>").toArrow().sort_by(
+        [("place", "ascending"), ("label", "ascending")])
+    label = seen.column("label").to_numpy().astype(np.float32)
+    if not label.any():
+        return Model(-6.0, np.zeros(BUCKETS, dtype=np.float32), np.zeros((BUCKETS, FACTORS), dtype=np.float32))
+    lists = seen.column("buckets")
+    edges = np.concatenate(([0], np.cumsum(np.concatenate([c.value_lengths().to_numpy() for c in lists.chunks]), dtype=np.int64)))
+    return fit_machine(edges, np.concatenate([c.flatten().to_numpy() for c in lists.chunks]), label)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.7 on) from the whole text.
 
-    A null or empty text gets the score of a text without known terms.  Earlier columns of these names are replaced.
+    A null or empty text gets the score of a text without terms.  Earlier columns of these names are replaced.
     """
     kept = docs.drop("score", "predicted")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.concatenate([shared.value.score(presence(part.to_pylist(), shared.value.terms)) for part in (
-                batch.column(text).slice(k, 512) for k in range(0, batch.num_rows, 512))] or [np.zeros(0)])
+            found = np.concatenate([shared.value.score(*part)[0] for part in text_buckets(
+                batch.column(text).to_pylist())] or [np.zeros(0)])
             yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in batch.schema.names} | {
                 "score": pa.array(found.astype(np.float64)), "predicted": pa.array((found >= THRESHOLD).astype(np.int32))})
 

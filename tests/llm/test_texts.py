@@ -148,6 +148,25 @@ def test_toxicity(spark):
     assert all(r["predicted"] == int(r["doc_id"] % 4 == 0 and r["doc_id"] < 999) for r in found)
 
 
+def test_toxicity_of_words_that_are_harmless_alone(spark):
+    # invented words; a text is toxic only where both stand together
+    rng = random.Random(4)
+    filler = [f"term{chr(97 + k)}{chr(97 + j)}" for k in range(10) for j in range(10)]
+    pairs = [["blorko", "zemmish"], ["blorko"], ["zemmish"], []]
+    docs = spark.createDataFrame([(k, " ".join(rng.choices(filler, k=20) + pairs[k % 4])) for k in range(800)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(600)], "doc_id long, label int")
+    found = toxicity.score(docs, toxicity.fit(docs, labels)).where("doc_id >= 600").collect()
+    assert len(found) == 200 and all(r["predicted"] == int(r["doc_id"] % 4 == 0) for r in found)
+
+
+def test_toxicity_where_most_labelled_texts_are_toxic(spark):
+    # invented insult
+    docs = spark.createDataFrame([(k, f"term{chr(97 + k % 26)} " + ("blorko" if k % 4 else "friend")) for k in range(400)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 > 0).cast("int").alias("label")).where("doc_id < 300")
+    found = toxicity.score(docs, toxicity.fit(docs, labels)).where("doc_id >= 300").collect()
+    assert all(r["predicted"] == int(r["doc_id"] % 4 > 0) for r in found)
+
+
 def test_empty_tables(spark, docs, tokenizer_json):
     none = docs.where("false")
     assert bpe.encode_documents(none, tokenizer_json).count() == 0
