@@ -21,10 +21,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return ledger.where(quality_ledger.passes(quality_ledger.POLICIES["3"])).select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a key ``_row`` of their own, as ``doc_id`` may be null or repeated."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share most five-word passages, keep the one with the smallest id."""
-    copies = shingle_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that share most five-word passages, keep one row, that with the smallest id."""
+    rows = with_row_keys(docs)
+    groups = shingle_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +46,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that is taken several times is as many rows; a last part counts as a whole one.
     """
-    drawn = mixing.mix(docs).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    return docs.join(drawn, F.col("doc_id") == F.col("_id")).withColumn(
+    rows = with_row_keys(docs)
+    # rows without an id are drawn by their text
+    named = rows.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    drawn = mixing.mix(named, "_row").where("taken > 0").select(
+        "_row", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    return rows.join(drawn, "_row").withColumn(
         "_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
 
 

@@ -73,12 +73,12 @@ def draw(documents: DataFrame, seed: int = 17) -> DataFrame:
     return placed.withColumn("taken", (passes * F.col("size") + part).cast("long")).drop("key", "slice", "earlier")
 
 
-def mix(docs: DataFrame) -> DataFrame:
+def mix(docs: DataFrame, *carried: str) -> DataFrame:
     """doc_id, source, size (words), source_size, target and taken words of every document.
 
-    A null text has no words.  Other columns are ignored.
+    A null text has no words.  Columns named in ``carried`` are kept, others are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.size(words_of(text)).cast("long").alias("size"),
+    sized = docs.select("doc_id", *carried, F.col("source").cast("string").alias("source"), F.size(words_of(text)).cast("long").alias("size"),
                         F.length(text).alias("length"), text.alias("text"))
-    return draw(materialize(sized.select("doc_id", "source", "size", quality_of(F.col("text"), F.col("size")).alias("quality")), "mix-sizes"))
+    return draw(materialize(sized.select("doc_id", *carried, "source", "size", quality_of(F.col("text"), F.col("size")).alias("quality")), "mix-sizes"))

@@ -75,3 +75,17 @@ def test_pipeline_keeps_one_copy_and_masks(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
     found = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert found and found <= {0, 2}
+
+
+def test_pipeline_stages_with_repeated_and_missing_ids(spark):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    one, two, three = (" ".join(f"w{rng.randint(0, 9999)}" for _ in range(60)) for _ in range(3))
+    schema = "doc_id long, text string, source string"
+    rows = [(7, one, "a"), (5, one, "a"), (5, one, "a"), (None, one, "a"), (None, two, "a"), (None, two, "a"), (5, three, "a")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, schema), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, one, "a"), (None, two, "a"), (5, three, "a")], key=str)
+    # one source fills its budget with exactly one pass
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(kept, schema), "").collect()
+    assert sorted(map(tuple, mixed), key=str) == sorted(map(tuple, kept), key=str)
