@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.llm.components import components
 from tessera.session import materialize
 
-#: Vectors at most that the rotation is learned from; all are indexed.
+#: Vectors of a length at most that its rotation is learned from; all are indexed.
 LEARNING_VECTORS = 20_000
 ITERATIONS = 30
 BITS, PIECES = 64, 4
@@ -48,14 +48,21 @@ def valid(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def codes_of(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
+def codes_of(vectors: DataFrame, rotations: dict[int, np.ndarray]) -> DataFrame:
+    """Sign codes of the vectors (vec_id, vector) under the rotation for their length."""
+    shared = vectors.sparkSession.sparkContext.broadcast(rotations)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array(batch.column("vector").flatten()).reshape(batch.num_rows, -1)
-            bits = np.packbits(values @ rotation > 0, axis=1, bitorder="little")
-            yield pa.RecordBatch.from_pydict({"vec_id": batch.column("vec_id"), "code": pa.array(bits.view(np.int64).ravel())})
+            lengths = batch.column("length").to_numpy()
+            for length in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == length))
+                values = np.array(part.column("vector").flatten()).reshape(part.num_rows, -1)
+                bits = np.packbits(values @ shared.value[int(length)] > 0, axis=1, bitorder="little")
+                yield pa.RecordBatch.from_pydict({"vec_id": part.column("vec_id"), "length": part.column("length"),
+                                                  "code": pa.array(bits.view(np.int64).ravel())})
 
-    return vectors.select("vec_id", "vector").mapInArrow(encode, "vec_id long, code long")
+    return vectors.select("vec_id", F.size("vector").alias("length"), "vector").mapInArrow(encode, "vec_id long, length int, code long")
 
 
 def piece(code: Column, k: int | Column) -> Column:
@@ -64,20 +71,20 @@ def piece(code: Column, k: int | Column) -> Column:
 
 
 def candidates(codes: DataFrame) -> DataFrame:
-    """Pairs (a < b) whose codes have a piece that differs in at most one bit; each pair once."""
+    """Pairs (a < b) of one length whose codes have a piece that differs in at most one bit; each pair once."""
     width = BITS // PIECES
     flips = F.array(*[F.lit(x).cast("long") for x in (0, *(1 << k for k in range(width)))])
-    tables = [codes.select("vec_id", "code", F.lit(k).alias("k"), piece(F.col("code"), k).alias("key")) for k in range(PIECES)]
+    tables = [codes.select("vec_id", "length", "code", F.lit(k).alias("k"), piece(F.col("code"), k).alias("key")) for k in range(PIECES)]
     stored = tables[0]
     for table in tables[1:]:
         stored = stored.unionAll(table)
-    asked = stored.select(F.col("vec_id").alias("b"), F.col("code").alias("code_b"), "k", "key", F.explode(flips).alias("flip")).select(
-        "b", "code_b", "k", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
+    asked = stored.select(F.col("vec_id").alias("b"), F.col("code").alias("code_b"), "length", "k", "key", F.explode(flips).alias("flip")).select(
+        "b", "code_b", "length", "k", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
     apart = F.col("code").bitwiseXOR(F.col("code_b"))
     fresh = F.lit(True)
     for k in range(PIECES - 1):
         fresh = fresh & ((F.col("s.k") <= k) | (F.bit_count(piece(apart, k)) > 1))
-    met = (F.col("s.k") == F.col("q.k")) & (F.col("s.key") == F.col("q.key")) & (F.col("vec_id") < F.col("b"))
+    met = (F.col("s.length") == F.col("q.length")) & (F.col("s.k") == F.col("q.k")) & (F.col("s.key") == F.col("q.key")) & (F.col("vec_id") < F.col("b"))
     return stored.alias("s").join(asked.alias("q"), met & (F.bit_count(apart) <= MOST_BITS) & fresh).select(
         F.col("vec_id").alias("a"), "b")
 
@@ -85,24 +92,26 @@ def candidates(codes: DataFrame) -> DataFrame:
 def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of (vec_id, embedding).
 
-    Vectors link at a cosine of at least ``cosine``.  Null, zero and unfinished vectors, and
-    those of another length than most, link with nothing.  Equal vectors are compared once and
+    Vectors of one length link at a cosine of at least ``cosine``.  Null, zero and unfinished
+    vectors link with nothing.  Equal vectors are compared once and
     count as each other's links.  ``vec_id`` must be unique; other columns are ignored.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     usable = rows.where(valid(F.col("vector")))
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
+    lengths = [row["n"] for row in usable.select(F.size("vector").alias("n")).distinct().orderBy("n").collect()]
+    if not lengths:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
-    unit = usable.where(F.size("vector") == length["n"]).withColumn("norm", norm(F.col("vector"))).select(
+    unit = usable.withColumn("norm", norm(F.col("vector"))).select(
         "vec_id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
     unit = materialize(unit, "unit-vectors")
     copies = materialize(unit.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies")), "vector-copies")
-    sample = unit.orderBy(F.xxhash64("vec_id")).limit(LEARNING_VECTORS).select("vector").toArrow()
-    rotation = learn_rotation(np.array(sample.column("vector").combine_chunks().flatten()).reshape(-1, length["n"]))
+    rotations = {}
+    for length in lengths:
+        sample = unit.where(F.size("vector") == length).orderBy(F.xxhash64("vec_id")).limit(LEARNING_VECTORS).select("vector").toArrow()
+        rotations[length] = learn_rotation(np.array(sample.column("vector").combine_chunks().flatten()).reshape(-1, length))
     firsts = copies.select(F.col("first_id").alias("vec_id"), "vector", "n_copies")
-    pairs = candidates(materialize(codes_of(firsts, rotation), "vector-codes"))
+    pairs = candidates(materialize(codes_of(firsts, rotations), "vector-codes"))
     left, right = (firsts.select(F.col("vec_id").alias(i), F.col("vector").alias(f"v{i}"), F.col("n_copies").alias(f"n{i}")) for i in "ab")
     product = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     links = materialize(pairs.join(left, "a").join(right, "b").where(product >= cosine).select("a", "b", "na", "nb"), "vector-links")

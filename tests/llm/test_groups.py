@@ -66,6 +66,15 @@ def test_vector_groups(spark):
     assert 0.9 * 2 * len(links) <= sum(r["n_links"] for r in found.values()) <= 2 * len(links)
 
 
+def test_vectors_of_every_length_are_grouped(spark):
+    rng = np.random.default_rng(7)
+    long, short = rng.normal(size=(6, 32)).tolist(), rng.normal(size=(3, 16)).tolist()
+    rows = long + [long[0]] + short + [short[0], (np.array(short[1]) * 2 + 1e-3).tolist()]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()
+    links = {r["vec_id"]: r["component_id"] for r in found if r["n_links"] == 1}
+    assert len(found) == 12 and links == {0: 0, 6: 0, 7: 7, 10: 7, 8: 8, 11: 8}
+
+
 def test_pipeline_keeps_one_copy_and_masks(spark, tmp_path):
     import corpus_pipeline
 
