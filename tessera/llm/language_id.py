@@ -23,8 +23,8 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Characters looked at together.
 CHUNK = 1 << 20
-#: Labelled texts at most that set how high a language's cross-entropy usually is.
-CALIBRATION_TEXTS = 2_000
+#: Sequences from which a text's cross-entropy is steady; shorter texts count where a language has no other.
+STEADY = 100
 #: Bits per character that make one language e times as likely as another, at full length.
 SHARPNESS = 0.05
 
@@ -124,11 +124,29 @@ def kneser_ney(keys: np.ndarray, counts: np.ndarray, every: np.ndarray) -> tuple
     return np.log2(probability), float(np.log2(DISCOUNT / max(counts.sum(), 1) / CLASSES))
 
 
+def usual_entropies(labelled: DataFrame, models: Models) -> dict[str, float]:
+    """Cross-entropy that 99% of each language's texts (text, lang) stay below under its own model."""
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {name: k for k, name in enumerate(shared.value.languages)}
+        for batch in batches:
+            names = batch.column("lang").to_pylist()
+            found = [shared.value.entropies(text) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "lang": batch.column("lang"), "n": pa.array([n for _, n in found], pa.int64()),
+                "entropy": pa.array([float(e[place[name]]) if n else None for name, (e, n) in zip(names, found)], pa.float64())})
+
+    limit = lambda value: F.percentile_approx(value, 0.99, 10_000)
+    found = labelled.mapInArrow(own, "lang string, n long, entropy double").where("n > 0").groupBy("lang").agg(
+        F.coalesce(limit(F.when(F.col("n") >= STEADY, F.col("entropy"))), limit(F.col("entropy"))).alias("usual"))
+    return {row["lang"]: row["usual"] for row in found.collect()}
+
+
 def learn(labelled: DataFrame) -> Models:
     """Models of all languages in rows (text, lang); null texts and languages are ignored.
 
-    All labelled texts are counted.  At most ``CALIBRATION_TEXTS`` of them set the usual
-    cross-entropy of each language.
+    All labelled texts are counted, and all set the usual cross-entropy of their language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     counts = count_sequences(labelled).toArrow()
@@ -141,13 +159,8 @@ def learn(labelled: DataFrame) -> Models:
         columns.append(kneser_ney(key[mine], n[mine], every))
     models = Models(languages, every, np.array([c[0] for c in columns]).T.reshape(len(every), len(languages)), np.array([c[1] for c in columns]))
     if languages:
-        sample = labelled.orderBy(F.xxhash64("text")).select(F.substring("text", 1, 2000).alias("text"), "lang").limit(CALIBRATION_TEXTS).collect()
-        own = {name: [0.0] for name in languages}
-        for row in sample:
-            entropy, size = models.entropies(row["text"])
-            if size >= 100:
-                own[row["lang"]].append(entropy[languages.index(row["lang"])])
-        models.usual = np.array([1.5 * max(np.quantile(own[name], 0.99), 1.0) for name in languages])
+        usual = usual_entropies(labelled, models)
+        models.usual = np.array([1.5 * max(usual[name], 1.0) for name in languages])
     return models
 
 

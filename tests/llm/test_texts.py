@@ -137,6 +137,16 @@ def test_languages(spark):
     assert all(r["language"] == r["want"] for r in language_id.predict(asked, models).collect())
 
 
+def test_texts_of_a_rare_language_are_typical(spark):
+    rng = random.Random(5)
+    # all letters in any order: more bits per character than the lowest limit allows
+    make = lambda letters, n: " ".join("".join(rng.choices(letters, k=6)) for _ in range(n))
+    rows = [(make("abcdefghijklm", 20), "x") for _ in range(20_000)] + [(make("nopqrstuvwxyz", 5000), "y")]
+    models = language_id.learn(spark.createDataFrame(rows, "text string, lang string"))
+    found = language_id.predict(spark.createDataFrame([rows[0], rows[-1]], "text string, want string"), models).collect()
+    assert all(r["language"] == r["want"] and r["typical"] for r in found)
+
+
 def test_toxicity(spark):
     # invented insults; only those who are named with one are insulted
     rng = random.Random(3)
