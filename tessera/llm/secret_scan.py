@@ -24,11 +24,12 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 KINDS = ["assign", "access", "hex", "entropy"]
 
 WINDOW = 20
-#: Character classes, narrowest first, and the bits per character that a window must reach.
-CLASSES = [("^[0-9a-fA-F-]+$", 3.1), ("^[a-z0-9_-]+$", 3.6), ("^[A-Z0-9_-]+$", 3.6), ("^.*$", 3.9)]
+#: Character classes, narrowest first, and the bits per character that a window must reach: what 99% of
+#: random strings of the class and that length do.
+CLASSES = [("^[0-9a-fA-F-]+$", 2.9), ("^[a-z0-9_-]+$", 3.4), ("^[A-Z0-9_-]+$", 3.4), ("^.*$", 3.64)]
 #: Strings that are no secrets however random they look: file paths, dates, words and numbers
 #: joined by signs, and examples.
-ALLOWED = [r"(?i)example|sample|dummy", r"^[0-9_/=+-]+$", r"^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$"]
+ALLOWED = [r"(?i)example|sample|dummy", r"^[0-9_/=+-]+$", r"^/?(([A-Za-z]+|[0-9]+)[/_=-]+)+([A-Za-z]*[0-9]{0,4}|[0-9]+)$"]
 
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:

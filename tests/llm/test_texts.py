@@ -90,6 +90,20 @@ def test_secrets(spark):
     assert kinds == [{"assign": [(0, 15)]}, {"access": [(4, 24)]}, {"hex": [(0, 32)]}, {"entropy": [(5, 29)]}, {}, {}, {}, {}]
 
 
+def test_short_random_strings_are_secrets(spark):
+    # invented credentials, drawn at random
+    rng = random.Random(6)
+    kinds = ["0123456789abcdef", "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFabcdefghijklmnopqrstuvwxyz0123456789GHIJKLMNOPQRSTUVWXYZ"]
+    keys = ["".join(rng.choices(letters, k=20)) for letters in kinds for _ in range(300)]
+    keys = [k for k in keys if re.search("[0-9]", k) and re.search("[A-Za-z]", k)]
+    names = ["reports/annual/summary_2024", "customer-address-list-17", "2024-01-31_2024-02-28",
+             "com/images/product/pull/13193", "bytes_recv=6004858642"]
+    found = spark.createDataFrame([(k, f"see {k} there") for k in keys + names], "key string, text string").select(
+        "key", F.size(secret_scan.secrets_of(F.col("text"))["entropy"]).alias("n")).collect()
+    assert not any(r["n"] for r in found if r["key"] in names)
+    assert sum(r["n"] for r in found) >= 0.98 * len(keys)
+
+
 def test_words_before_known_identifiers_reveal_unknown_ones(spark):
     # invented people
     texts = [f"please write to person{k}@mail.example.org today" for k in range(12)]
