@@ -16,7 +16,7 @@ from tessera.tables import load
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects."""
+    """Drop the documents that quality policy 3 rejects; short clean texts stay."""
     ledger = quality_ledger.record(quality_ledger.measure(docs))
     return ledger.where(quality_ledger.passes(quality_ledger.POLICIES["3"])).select(*docs.columns)
 

@@ -39,7 +39,7 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measurements, failure bits and the verdict of the current policy for every document."""
+    """Measurements, failure bits and the verdict of policy 2 for every document."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     ledger = quality_ledger.record(quality_ledger.measure(docs))
     return ledger.select(
