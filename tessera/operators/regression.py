@@ -90,9 +90,8 @@ def descent_gap(trace: DataFrame, fit: DataFrame) -> DataFrame:
 
 def predict(points: DataFrame, fit: DataFrame) -> DataFrame:
     """Add ``y_hat = slope * x + intercept`` and ``residual = y - y_hat`` from a one-row fit."""
-    slope = fit.select("slope").scalar()
-    intercept = fit.select("intercept").scalar()
-    y_hat = slope * F.col("x") + intercept
+    line = fit.select(F.struct("slope", "intercept").alias("line")).scalar()  # one scan for both
+    y_hat = line["slope"] * F.col("x") + line["intercept"]
     return points.withColumn("y_hat", y_hat).withColumn("residual", F.col("y") - F.col("y_hat"))
 
 
@@ -103,8 +102,9 @@ def fit_quality(points: DataFrame) -> DataFrame:
     Both are NULL when all distances are equal, as there is no line then; R squared is also NULL
     when all fares are equal.
     """
+    r2 = F.regr_r2("y", "x")
     sums = points.agg(F.count(F.lit(1)).alias("n"), F.regr_syy("y", "x").alias("syy"),
-                      F.regr_r2("y", "x").alias("r2"))
+                      F.when(r2 > 1, 1.0).otherwise(r2).alias("r2"))  # rounding can pass 1
     return sums.select("n", F.sqrt(F.try_divide(F.col("syy") * (1 - F.col("r2")), F.col("n"))).alias("rmse"),
                        F.when(F.col("syy") != 0, F.col("r2")).alias("r_squared"))
 

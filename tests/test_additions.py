@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -80,3 +81,12 @@ def test_fit_quality_of_level_fares_and_single_distances(spark):
         return tuple(regression.fit_quality(spark.createDataFrame(rows, "x double, y double")).first())
     assert quality([(1.0, 5.0), (2.0, 5.0)]) == (2, 0.0, None)
     assert quality([(1.0, 5.0), (1.0, 6.0)]) == (2, None, None)
+
+
+def test_fit_quality_of_points_on_a_line(spark):
+    rng = random.Random(1)
+    for _ in range(40):  # about one line in four gives a share above 1 before it is bounded
+        a, b = rng.uniform(-9, 9), rng.uniform(-9, 9)
+        rows = [(x, a * x + b) for x in (rng.uniform(0, 50) for _ in range(5))]
+        _, rmse, r_squared = regression.fit_quality(spark.createDataFrame(rows, "x double, y double")).first()
+        assert 0 <= rmse < 1e-5 and 1 - 1e-9 < r_squared <= 1

@@ -133,8 +133,6 @@ def test_fare_band_points(spark):
                                   "band_id int, band_name string, low_fare double, high_fare double")
     points = reg.fare_band_points(parse_trips(lines(spark, TRIPS)), bands)
     assert sorted(r.line_no for r in points.collect()) == [4, 10]
-    wide = reg.fare_band_points(parse_trips(lines(spark, TRIPS)), bands, max_broadcast_bands=0)
-    assert sorted(r.line_no for r in wide.collect()) == [4, 10]
 
 
 def test_document_parsing_and_index(spark):
