@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, language_id, mixing, personal_data, quality_ledger, secret_scan,
-                         shingle_join, token_store, toxicity, vector_dedup)
+from tessera.llm import (bpe, language_id, merkle_manifest, mixing, personal_data, quality_ledger,
+                         secret_scan, sharding, shingle_join, token_alignment, token_store, toxicity,
+                         vector_dedup)
 from tessera.llm.expressions import listed
 from tessera.session import scratch_path
 from tessera.tables import load
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+SHARDS = 16
 END_ID = 2
 
 
@@ -103,3 +106,29 @@ def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct neighbours and near-duplicate group of every vector at a cosine of 0.95 or more."""
     return vector_dedup.near_duplicates(load(spark, tables_dir, "embeddings"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaf, proof and root of every document, checked against a copy that lost some line ends."""
+    docs = load(spark, tables_dir, "documents")
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
+    text = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    found = merkle_manifest.climb(merkle_manifest.build_manifest(docs, {"text": text}))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, PIECE_MODEL), "rb") as file:
+        pieces = file.read()
+    return token_alignment.align_documents(
+        load(spark, tables_dir, "documents"), bpe.read_tokenizer(os.path.join(folder, BYTE_TOKENIZER)), pieces)
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard of every document and its place there; all shards hold nearly the same bytes."""
+    rows = sharding.measured(load(spark, tables_dir, "documents"))
+    shard_of = sharding.rebalance(spark, scratch_path(spark, "shard-map"), rows, SHARDS)
+    return sharding.assign(rows, shard_of).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
