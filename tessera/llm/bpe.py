@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 REMEMBERED_FRAGMENTS = 600_000
 #: Fragments longer than this are encoded each time, so the memory has a bound.
 LONGEST_REMEMBERED = 64
+#: Fragments of a text looked up together.
+FRAGMENTS_TOGETHER = 100_000
 #: Texts encoded between two output batches.
 DOCUMENTS_PER_BATCH = 256
 
@@ -130,22 +132,29 @@ class FragmentEncoder:
 
         Without ``decode`` the second part is empty.
         """
-        known = self.pairs if decode else self.ids
-        if len(known) > REMEMBERED_FRAGMENTS:
-            known.clear()
         found = []
         for text in texts:
-            parts = self.fragments(text or "")
-            new = set(parts).difference(known)
-            if new and (len(new) > REMEMBERED_FRAGMENTS // 4 or max(map(len, new)) > LONGEST_REMEMBERED):
-                found += self.encode_whole([text], decode)
-                continue
-            self.learn(list(new), decode)
+            parts, results = self.fragments(text or ""), []
+            for start in range(0, len(parts), FRAGMENTS_TOGETHER):
+                results += self.look_up(parts[start:start + FRAGMENTS_TOGETHER], decode)
             if decode:
-                pairs = [known[f] for f in parts]
-                found.append((b"".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs if p[1]])))
+                found.append((b"".join([p[0] for p in results]), " ".join([p[1] for p in results if p[1]])))
             else:
-                found.append((b"".join(map(known.__getitem__, parts)), ""))
+                found.append((b"".join(results), ""))
+        return found
+
+    def look_up(self, parts: list[bytes], decode: bool) -> list:
+        """What was learned of each fragment; long ones are forgotten afterwards."""
+        known = self.pairs if decode else self.ids
+        if len(known) > REMEMBERED_FRAGMENTS:
+            known.clear()
+        new = set(parts).difference(known)
+        if new:
+            self.learn(list(new), decode)
+        found = list(map(known.__getitem__, parts))
+        for fragment in new:
+            if len(fragment) > LONGEST_REMEMBERED:
+                del known[fragment]
         return found
 
 

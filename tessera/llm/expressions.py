@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 #: White space that separates words.
 BLANK = r"[\x20\x09-\x0D]"
 SPAN = "struct<start:int,end:int,hit:string,before:string>"
+#: Items that ``collect_fold`` gathers before it joins them to the rest.
+BLOCK = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -22,37 +24,76 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANK + "+"), "")
 
 
+def collect_fold(items: Column, state: Column, state_type: str, item_type: str,
+                 step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through ``items`` with a running state and collect what the steps give.
+
+    ``step(state, item)`` returns the next state and an item to collect or null.  Results are
+    gathered in blocks that are joined at the end, as an array that grows by one is copied each
+    time; the work then grows with the number of items and not with its square.
+    """
+    rows = f"array<{item_type}>"
+    inner = f"struct<state:{state_type},found:{rows}>"
+    outer = f"struct<state:{state_type},blocks:array<{rows}>>"
+
+    def one(held: Column, item: Column) -> Column:
+        following, given = step(held["state"], item)
+        return let(given, lambda g: F.struct(following.alias("state"), F.when(
+            g.isNotNull(), F.concat(held["found"], F.array(g))).otherwise(held["found"]).alias("found"))).cast(inner)
+
+    def block(held: Column, first: Column, whole: Column) -> Column:
+        empty = F.struct(held["state"].alias("state"), F.array().cast(rows).alias("found")).cast(inner)
+        return let(F.aggregate(F.slice(whole, first, F.lit(BLOCK)), empty, one), lambda part: F.struct(
+            part["state"].alias("state"), F.concat(held["blocks"], F.array(part["found"])).alias("blocks"))).cast(outer)
+
+    empty = F.struct(state.alias("state"), F.array().cast(f"array<{rows}>").alias("blocks")).cast(outer)
+    return let(items, lambda whole: F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK)), empty,
+        lambda held, first: block(held, first, whole), lambda held: F.flatten(held["blocks"])))
+
+
 def find_spans(text: Column, pattern: str, accept: Callable[[Column], Column], hint: str,
-               context: int = 0) -> Column:
+               before: Callable[[Column], Column] = lambda piece: F.lit("")) -> Column:
     """Leftmost non-overlapping matches that ``accept`` keeps, as an array of spans.
 
-    Positions count code points from 0, the end is exclusive.  ``before`` holds up to
-    ``context`` characters between the match and the one before it.  Texts without ``hint``, a
+    Positions count code points from 0, the end is exclusive.  ``before`` makes the field of that
+    name from the text between a match and the one before it.  Texts without ``hint``, a
     cheap pattern that every match contains, are not searched.
     """
-    start = "array<" + SPAN + ">"
-
-    def step(state: Column, pair: Column) -> Column:
-        at = state["at"] + F.char_length(pair["piece"])
-        end = at + F.char_length(pair["hit"])
-        before = F.substring(pair["piece"], -context, context) if context else F.lit("")
-        span = F.struct(at.alias("start"), end.alias("end"), pair["hit"].alias("hit"),
-                        before.alias("before")).cast(SPAN)
-        return F.struct(
-            F.coalesce(end, at).cast("int").alias("at"),
-            F.when(pair["hit"].isNotNull() & accept(pair["hit"]), F.concat(state["found"], F.array(span)))
-            .otherwise(state["found"]).cast(start).alias("found"))
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.char_length(pair["piece"])
+        end = start + F.char_length(pair["hit"])
+        span = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"),
+                        before(pair["piece"]).alias("before")).cast(SPAN)
+        return F.coalesce(end, start), F.when(pair["hit"].isNotNull() & accept(pair["hit"]), span)
 
     pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda piece, hit: F.struct(piece.alias("piece"), hit.alias("hit")))
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(start).alias("found")),
-                        step, lambda state: state["found"])
-    return F.when(text.rlike(hint), found).otherwise(F.array().cast(start))
+    return F.when(text.rlike(hint), collect_fold(pairs, F.lit(0), "int", SPAN, step)).otherwise(
+        F.array().cast(f"array<{SPAN}>"))
 
 
 def outside(spans: Column, others: Column) -> Column:
-    """The spans that overlap none of ``others``."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"])))
+    """The spans that overlap none of ``others``; the spans themselves must not overlap.
+
+    Both are gone through once in order of their starts.  A span is held back until the next one
+    begins, as up to then another may still cut into it.
+    """
+    def tagged(items: Column, own: bool) -> Column:
+        return F.transform(items, lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s["end"].alias("end"), s.alias("span")))
+
+    def step(state: Column, item: Column) -> tuple[Column, Column]:
+        held = F.when(item["own"] | (item["start"] >= state["held"]["end"]), state["held"])
+        following = F.when(item["own"], F.when(item["start"] >= state["reach"], item["span"])).otherwise(held)
+        reach = F.when(item["own"], state["reach"]).otherwise(F.greatest(state["reach"], item["end"]))
+        return F.struct(reach.alias("reach"), following.alias("held")), F.when(item["own"], state["held"])
+
+    last = F.array(F.struct(F.lit(2**31 - 1).alias("start"), F.lit(True).alias("own"), F.lit(2**31 - 1).alias("end"),
+                            F.lit(None).cast(SPAN).alias("span")))
+    ordered = F.array_sort(F.concat(tagged(others, False), tagged(spans, True), last))
+    start = F.struct(F.lit(0).alias("reach"), F.lit(None).cast(SPAN).alias("held"))
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), collect_fold(
+        ordered, start, f"struct<reach:int,held:{SPAN}>", SPAN, step)).otherwise(spans)
 
 
 def listed(spans: dict[str, Column], by_start: bool) -> Column:

@@ -28,17 +28,19 @@ STEADY = 100
 #: Bits per character that make one language e times as likely as another, at full length.
 SHARPNESS = 0.05
 
+#: End of the planes of Unicode that hold letters.
+LAST_LETTERS = 0x40000
+
 _folds: list[np.ndarray] = []
 
 
 def fold() -> np.ndarray:
-    """Class of each code point below 65,536; characters beyond count as 63."""
+    """Class of each code point below ``LAST_LETTERS``; no letters lie beyond, nor has the last one any."""
     if not _folds:
-        table = np.zeros(65537, dtype=np.uint32)
-        for code in range(65536):
+        table = np.zeros(LAST_LETTERS + 1, dtype=np.uint32)
+        for code in range(LAST_LETTERS):
             if chr(code).isalpha():
                 table[code] = code - 96 if 97 <= code <= 122 else 27 + code % 37
-        table[65536] = 63
         _folds.append(table)
     return _folds[0]
 
@@ -47,7 +49,7 @@ def sequences(text: str) -> Iterator[np.ndarray]:
     """Keys of all four-character sequences of a text, padded by one gap at each end of a part."""
     for start in range(0, len(text), CHUNK):
         raw = text[start:start + CHUNK].lower().encode("utf-32-le", "surrogatepass")
-        codes = fold()[np.minimum(np.frombuffer(raw, dtype=np.uint32), 65536)]
+        codes = fold()[np.minimum(np.frombuffer(raw, dtype=np.uint32), LAST_LETTERS)]
         codes = np.concatenate(([0], codes, [0, 0, 0])).astype(np.uint32)
         codes = codes[np.concatenate(([True], (codes[1:] > 0) | (codes[:-1] > 0)))]
         codes = np.concatenate((codes, np.zeros(3, dtype=np.uint32)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.expressions import BLANK, SPAN, find_spans, let, outside
+from tessera.llm.expressions import BLANK, BLOCK, SPAN, collect_fold, find_spans, let, outside
 from tessera.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -22,7 +22,6 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A token that could identify somebody: it holds a digit or an at sign; without an at sign it needs three digits.
 CANDIDATE = r"(?<![A-Za-z0-9@._+-])[A-Za-z0-9@._+-]*[0-9@][A-Za-z0-9@._+-]*"
 
-CONTEXT = 60
 #: Different known identifiers that a pattern needs, and the trust from which it marks others.
 MIN_SEEDS = 5
 MIN_TRUST = 0.8
@@ -49,25 +48,30 @@ def is_ip(hit: Column) -> Column:
     return F.forall(F.split(hit, r"\."), lambda part: F.coalesce(part.try_cast("int"), F.lit(256)) <= 255)
 
 
+def two_words_before(piece: Column) -> Column:
+    """The last two words of a text with the white space after them; empty if there are fewer."""
+    word = r"[^\x20\x09-\x0D]++"
+    return F.reverse(F.regexp_extract(F.reverse(piece), f"^{BLANK}*+{word}{BLANK}++{word}", 0))
+
+
 def known_spans(text: Column) -> Column:
     """Struct of span arrays for ``KINDS``, and ``candidate`` tokens that overlap none of them."""
     text = F.coalesce(text, F.lit(""))
     found = F.struct(
-        find_spans(text, EMAIL, lambda hit: F.lit(True), "@", CONTEXT).alias("email"),
-        find_spans(text, IP, is_ip, r"[0-9]\.[0-9]", CONTEXT).alias("ip"),
-        find_spans(text, CARD, is_card, r"[0-9][\x20-]?[0-9]", CONTEXT).alias("card"),
-        find_spans(text, PHONE, lambda hit: F.length(digits_of(hit)).between(9, 15), r"\+[0-9]", CONTEXT).alias("phone"),
+        find_spans(text, EMAIL, lambda hit: F.lit(True), "@", two_words_before).alias("email"),
+        find_spans(text, IP, is_ip, r"[0-9]\.[0-9]", two_words_before).alias("ip"),
+        find_spans(text, CARD, is_card, r"[0-9][\x20-]?[0-9]", two_words_before).alias("card"),
+        find_spans(text, PHONE, lambda hit: F.length(digits_of(hit)).between(9, 15), r"\+[0-9]", two_words_before).alias("phone"),
         find_spans(text, CANDIDATE, lambda hit: (F.length(hit) >= 6) & (hit.contains("@") | (F.length(digits_of(hit)) >= 3)),
-                   "[0-9@]", CONTEXT).alias("candidate"))
+                   "[0-9@]", two_words_before).alias("candidate"))
     return let(found, lambda s: F.struct(
         *[s[kind].alias(kind) for kind in KINDS],
         outside(s["candidate"], F.concat(*[s[kind] for kind in KINDS])).cast(f"array<{SPAN}>").alias("candidate")))
 
 
 def pattern_of(before: Column) -> Column:
-    """The last two words before an identifier, in lower case and without digits; else null."""
-    words = F.regexp_extract(F.lower(before), rf"([^\x20\x09-\x0D]+{BLANK}+[^\x20\x09-\x0D]+{BLANK}*)$", 1)
-    return F.nullif(F.regexp_replace(F.trim(F.regexp_replace(words, BLANK + "+", " ")), "[0-9]+", "0"), F.lit(""))
+    """The words before an identifier, in lower case and without digits; null if there are none."""
+    return F.nullif(F.regexp_replace(F.trim(F.regexp_replace(F.lower(before), BLANK + "+", " ")), "[0-9]+", "0"), F.lit(""))
 
 
 def trusted_patterns(edges: DataFrame) -> DataFrame:
@@ -114,16 +118,28 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with ``<kind>`` in place of every span (start, end, kind); overlaps are joined."""
-    def step(state: Column, span: Column) -> Column:
-        whole = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit("<"), span["kind"], F.lit(">"))
-        fresh = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["parts"], F.array(whole))).otherwise(state["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(F.array_sort(spans), start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+    """The text with ``<kind>`` in place of every span (start, end, kind); overlaps are joined.
+
+    Spans are first turned into the gaps between them.  A place in a string is found by counting
+    its characters, so the text is cut into one stretch per block of gaps before it is cut finely.
+    """
+    gap = "struct<start:int,end:int,kind:string>"
+
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        before = F.struct(at.alias("start"), span["start"].alias("end"), span["kind"].alias("kind")).cast(gap)
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, before)
+
+    def stretch(gaps: Column) -> Column:
+        first = F.get(gaps, 0)["start"]
+        part = F.substring(text, first + 1, F.element_at(gaps, -1)["end"] - first)
+        return let(part, lambda p: F.array_join(F.transform(gaps, lambda g: F.concat(
+            F.substring(p, g["start"] - first + 1, g["end"] - g["start"]), g["kind"])), ""))
+
+    end = F.array(F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit("").alias("kind")))
+    shown = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("<"), s["kind"], F.lit(">")).alias("kind")))
+    gaps = collect_fold(F.concat(F.array_sort(shown), end), F.lit(0), "int", gap, step)
+    return let(gaps, lambda whole: F.array_join(F.transform(
+        F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK)), lambda k: stretch(F.slice(whole, k, F.lit(BLOCK)))), ""))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ WINDOW = 20
 CLASSES = [("^[0-9a-fA-F-]+$", 2.9), ("^[a-z0-9_-]+$", 3.4), ("^[A-Z0-9_-]+$", 3.4), ("^.*$", 3.64)]
 #: Strings that are no secrets however random they look: file paths, dates, words and numbers
 #: joined by signs, and examples.
-ALLOWED = [r"(?i)example|sample|dummy", r"^[0-9_/=+-]+$", r"^/?(([A-Za-z]+|[0-9]+)[/_=-]+)+([A-Za-z]*[0-9]{0,4}|[0-9]+)$"]
+ALLOWED = [r"(?i)example|sample|dummy", r"^[0-9_/=+-]+$", r"^/?(?:(?:[A-Za-z]++|[0-9]++)[/_=-]++)++([A-Za-z]*[0-9]{0,4}|[0-9]+)$"]
 
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:

@@ -152,8 +152,8 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.concatenate([shared.value.score(*part)[0] for part in text_buckets(
-                batch.column(text).to_pylist())] or [np.zeros(0)])
+                batch.column(text).to_pylist())] or [np.zeros(0)]).astype(np.float64)
             yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in batch.schema.names} | {
-                "score": pa.array(found.astype(np.float64)), "predicted": pa.array((found >= THRESHOLD).astype(np.int32))})
+                "score": pa.array(found), "predicted": pa.array((found >= THRESHOLD).astype(np.int32))})
 
     return kept.mapInArrow(scores, kept.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema)

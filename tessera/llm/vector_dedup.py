@@ -102,7 +102,10 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     if not lengths:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
-    unit = usable.withColumn("norm", norm(F.col("vector"))).select(
+    # squares of very large or small components would leave the range of doubles
+    largest = F.array_max(F.transform("vector", F.abs))
+    scaled = usable.withColumn("largest", largest).withColumn("vector", F.transform("vector", lambda x: x / F.col("largest")))
+    unit = scaled.withColumn("norm", norm(F.col("vector"))).select(
         "vec_id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
     unit = materialize(unit, "unit-vectors")
     copies = materialize(unit.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies")), "vector-copies")
