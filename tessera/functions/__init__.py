@@ -2,12 +2,11 @@
 
 from tessera.functions.numbers import strict_double
 from tessera.functions.text import (
-    ascii_terms,
     hour_key,
     space_tokens,
     space_tokens_trimmed,
     tuple_line,
 )
 
-__all__ = ["strict_double", "ascii_terms", "hour_key", "space_tokens", "space_tokens_trimmed",
+__all__ = ["strict_double", "hour_key", "space_tokens", "space_tokens_trimmed",
            "tuple_line"]

@@ -35,9 +35,10 @@ def ascii_runs(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ASCII_TERM_PATTERN), 0)
 
 
-def ascii_terms(text: Column) -> Column:
-    """Lower-cased runs of ASCII letters in ``text``, as an array."""
-    return F.transform(ascii_runs(text), F.lower)
+def exact_datetime(text: Column) -> Column:
+    """``text`` as a time without zone if it is a valid ``yyyy-MM-dd HH:mm:ss``, else NULL."""
+    written = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$") & ~text.endswith("\n")
+    return F.when(written, text.try_cast("timestamp_ntz"))
 
 
 def hour_key(datetime_text: Column) -> Column:

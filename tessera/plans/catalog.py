@@ -9,12 +9,13 @@ write folders put them under a fresh path in the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import regression as reg
-from tessera.operators import search, trips, words
+from tessera.operators import monthly_fares, search, trip_times, trips, words
 from tessera.operators.similarity import most_similar
 from tessera.plans import fit_jobs, search_jobs, trip_jobs, word_jobs
-from tessera.session import scratch_path
+from tessera.session import materialize, scratch_path
 from tessera.sources import documents as doc_source
 from tessera.sources import trips as trip_source
 from tessera.tables import load
@@ -110,6 +111,42 @@ def upsert_trips(spark: SparkSession, tables: str) -> DataFrame:
     return trip_jobs.upsert_trips(None, rows)
 
 
+def driver_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every driver's shifts with the money earned per hour on duty."""
+    return trip_times.driver_shifts(trip_jobs.current_trips(_trip_lines(spark, tables), ["dropoff_datetime", "total_amount"]))
+
+
+def trip_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips that overlap another one of the same taxi or driver."""
+    trips = trip_jobs.current_trips(_trip_lines(spark, tables), ["dropoff_datetime"])
+    numbered = materialize(trips.withColumn("trip_no", F.monotonically_increasing_id()), "numbered-trips")
+    return trip_times.trip_conflicts(numbered).select(
+        *trip_jobs.TRIP_KEY, "dropoff_datetime", "file_name", "line_no", "n_same_taxi", "n_same_driver")
+
+
+def next_fare_by_area(spark: SparkSession, tables: str) -> DataFrame:
+    """Waiting time and earnings after a drop-off in each city area."""
+    return trip_times.next_fare_by_area(trip_jobs.current_trips(
+        _trip_lines(spark, tables), ["dropoff_datetime", "dropoff_longitude", "dropoff_latitude", "total_amount"]))
+
+
+def busiest_routes(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten busiest routes between city areas for each hour of the day."""
+    places = [f"{end}_{axis}" for end in ("pickup", "dropoff") for axis in ("longitude", "latitude")]
+    return trip_times.busiest_routes(trip_jobs.current_trips(_trip_lines(spark, tables), ["trip_time_in_secs", *places]))
+
+
+def fare_line_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Error of the fare line in each month when fitted on all earlier ones."""
+    return monthly_fares.fare_line_backtest(trip_jobs.current_trips(_trip_lines(spark, tables), ["trip_distance", "fare_amount"]))
+
+
+def meter_tariff(spark: SparkSession, tables: str) -> DataFrame:
+    """Start price and prices per mile and minute behind each month's fares."""
+    return monthly_fares.meter_tariff(trip_jobs.current_trips(
+        _trip_lines(spark, tables), ["trip_distance", "fare_amount", "trip_time_in_secs"]))
+
+
 # --- line fitting -----------------------------------------------------------------------
 
 def _points(spark, tables):

@@ -71,11 +71,6 @@ def wiki_knn_search(lines: DataFrame, requests: DataFrame, out_dir: str,
     return answers
 
 
-def read_documents(spark, table_path: str) -> DataFrame | None:
-    """The documents table at ``table_path`` if it exists."""
-    return read_parquet_if_exists(spark, table_path)
-
-
 # Reference SQL (DuckDB): one document row per distinct (file_name, line_no).
 INGEST_WIKI_LINES_SQL = """
 SELECT DISTINCT file_name, line_no,

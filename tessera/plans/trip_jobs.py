@@ -77,6 +77,16 @@ def latest_versions(rows: DataFrame, key: list[str], order: list[str]) -> DataFr
     return rows.groupBy(*key).agg(best).select(*key, "_best.*").select(*rows.columns)
 
 
+def current_trips(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """The latest version of every trip in raw delivery lines, with its key and ``columns``.
+
+    Only these columns are shuffled.  Lines that were loaded twice change nothing.
+    """
+    rows = parse_trips(lines.where(~is_header(F.col("value"))), keep=("file_name", "line_no", "ingest_ts"))
+    wanted = TRIP_KEY + VERSION_ORDER + [c for c in columns if c not in TRIP_KEY + VERSION_ORDER]
+    return latest_versions(rows.select(*wanted), TRIP_KEY, VERSION_ORDER)
+
+
 def upsert_trips(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
     """Merge a delivery of typed trip rows into the current table by trip key; the version
     with the greatest (ingest_ts, file_name, line_no) wins."""

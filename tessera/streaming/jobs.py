@@ -12,14 +12,27 @@ from tessera.operators.trips import clean_trips, rankings_from_sums, ranking_con
 from tessera.plans.search_jobs import answer_requests
 from tessera.plans.trip_jobs import ingest_trip_lines
 from tessera.sources.documents import parse_documents
+from tessera.sources.lines import number_lines, with_places
 from tessera.sources.trips import parse_trips
 
 
 def read_text_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Lines of text files as they land in ``path`` (``file_name``, ``value``), blank lines
-    included, oldest files first."""
-    return (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
-            .load(path).select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    """Lines of text files as they land in ``path``, blank lines included, oldest files first.
+
+    Every batch holds whole files; ``number_lines`` turns it into a table of numbered lines."""
+    return with_places(spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(path))
+
+
+def stream_trip_files(files: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
+                      available_now: bool = False) -> StreamingQuery:
+    """Load trip files into the typed trip table as they land, from ``read_text_stream``.
+
+    A batch that is replayed after a failure numbers its lines as before, so nothing is added twice.
+    """
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        ingest_trip_lines(number_lines(batch), table_path, rejects_path)
+
+    return _start(files.writeStream.foreachBatch(load_batch), checkpoint, available_now)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
