@@ -5,59 +5,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COPIES_PER_CHUNK = 100_000
+from tessera.functions.folds import collect_fold
 
 
-def occurrences(df: DataFrame) -> DataFrame:
-    """Give every occurrence of a row an identity: identical rows are numbered ``_copy`` = 1..c.
+def smallest_keys(columns: list[str], copies: Column, n: int, seed: int, rep: int) -> Column:
+    """The smallest draw keys, ``n`` at most, of all copies of a row, ascending.
 
-    Identical rows are first counted (with partial aggregation), then expanded again, so the
-    numbering needs no ordering of the input and is the same under any partitioning.  Copies
-    are numbered in chunks, so a row with billions of copies never becomes one long array.
+    Every occurrence has an exponential key of its own.  The smallest of c such keys is one
+    exponential divided by c, the step to the next one another divided by c - 1, and so on, so
+    the copies that cannot win need no keys and a row costs ``n`` steps at most.
     """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    chunks = counted.withColumn("_first", F.explode(F.sequence(
-        F.lit(1).cast("bigint"), F.col("_copies"), F.lit(COPIES_PER_CHUNK).cast("bigint"))))
-    last = F.least(F.col("_copies"), F.col("_first") + COPIES_PER_CHUNK - 1)
-    return chunks.select(*df.columns, F.explode(F.sequence(F.col("_first"), last)).alias("_copy"))
+    def step(last: Column, k: Column) -> tuple[Column, Column]:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(rep), *[F.col(c) for c in columns], k), 11)
+        key = last - F.log((bits + 0.5) / float(1 << 53)) / (copies - k)
+        return key, key
 
+    places = F.sequence(F.lit(0).cast("long"), F.least(copies, F.lit(n)) - 1)
+    return collect_fold(places, F.lit(0.0), "double", "double", step)
 
-def draw_key(columns: list[str], seed: int, rep: int | Column) -> Column:
-    """Pseudo-random 64-bit sort key of an occurrence for draw ``rep``."""
-    rep_col = rep if isinstance(rep, Column) else F.lit(rep)
-    return F.xxhash64(F.lit(seed), rep_col, *[F.col(c) for c in columns], F.col("_copy"))
+
+def drawn(counted: DataFrame, columns: list[str], n: int, seed: int, rep: int) -> DataFrame:
+    """``min(n, rows)`` occurrences with their ``_key``, from distinct rows and their ``_copies``."""
+    keyed = counted.select(*columns, F.explode(smallest_keys(columns, F.col("_copies"), max(n, 1), seed, rep)).alias("_key"))
+    return keyed.orderBy("_key", *columns).limit(n)
 
 
 def sample_rows(df: DataFrame, n: int, seed: int, rep: int = 0, index: bool = False) -> DataFrame:
     """Exactly ``min(n, rows)`` occurrences of ``df``, uniformly without replacement.
 
-    Every occurrence gets a seeded hash key and the ``n`` smallest keys win; the selection is
-    a per-task top-``n`` and a merge of at most ``n`` rows per task.  ``index=True`` adds
-    ``_idx`` = 0..n-1 in key order (a numbering over the bounded sample only).
+    Identical rows are counted first, then the ``n`` smallest seeded keys win: a per-task
+    top-``n`` and a merge of at most ``n`` rows per task.  ``index=True`` adds ``_idx`` =
+    0..n-1 in key order (a numbering over the bounded sample only).
     """
     columns = df.columns
-    occ = occurrences(df)
-    key = draw_key(columns, seed, rep)
-    keyed = occ.select(*columns, "_copy", key.alias("_key"))
-    order = [F.col("_key"), *[F.col(c) for c in columns], F.col("_copy")]
-    chosen = keyed.orderBy(*order).limit(n)
+    chosen = drawn(df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")), columns, n, seed, rep)
     if index:
-        idx = (F.row_number().over(Window.orderBy(*order)) - 1).alias("_idx")
-        return chosen.select(*columns, idx)
+        return chosen.select(*columns, (F.row_number().over(Window.orderBy("_key", *columns)) - 1).alias("_idx"))
     return chosen.select(*columns)
 
 
 def sample_repeats(df: DataFrame, n: int, seed: int, repeats: int) -> DataFrame:
     """``repeats`` independent samples of ``n`` occurrences each, tagged ``rep`` = 1..repeats.
 
-    The occurrence numbering is shared by all draws (Spark reuses its shuffle), and each draw
-    is its own bounded top-``n``.
+    The counts of identical rows are shared by all draws (Spark reuses their shuffle), and each
+    draw is its own bounded top-``n``.
     """
     columns = df.columns
-    occ = occurrences(df)
-    out = None
+    counted, out = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")), None
     for rep in range(1, repeats + 1):
-        order = [draw_key(columns, seed, rep), *[F.col(c) for c in columns], F.col("_copy")]
-        draw = occ.orderBy(*order).limit(n).select(F.lit(rep).alias("rep"), *columns)
+        draw = drawn(counted, columns, n, seed, rep).select(F.lit(rep).alias("rep"), *columns)
         out = draw if out is None else out.unionByName(draw)
     return out

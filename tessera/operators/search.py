@@ -49,7 +49,7 @@ def build_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFram
     order = [F.desc("n"), F.asc("term")]
     top = counts.orderBy(*order).limit(size)
     pos = (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
-    return top.select("term", pos.alias("pos"), "n")
+    return top.select("term", pos.alias("pos"), *[c for c in counts.columns if c != "term"])
 
 
 def encode_tokens(tokens: DataFrame, vocab: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -140,17 +140,18 @@ def index_from_counts(doc_term_counts: DataFrame, n_docs: DataFrame,
     Gives the same tables as ``build_index`` over the documents those counts came from; used
     to keep an index current from aggregated state.  ``write_small_tables`` writes the
     vocabulary and IDF (each at most ``size`` rows) once, since every later step reads them.
+    The counts are shuffled once, by document, for its number of tokens.
     """
-    vocab = build_vocabulary(doc_term_counts.groupBy("term").agg(F.sum("n").alias("n")), size)
+    # a term has one row per document, so counting rows gives its document frequency
+    terms = build_vocabulary(doc_term_counts.groupBy("term").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("df")), size)
     if write_small_tables:
-        vocab = materialize(vocab, "index-vocabulary")
-    counts = (doc_term_counts.join(F.broadcast(vocab.select("term", "pos")), "term")
-              .groupBy("doc_id", "pos").agg(F.sum("n").alias("c")))
-    tf = term_frequency_from_counts(counts)
-    idf = inverse_document_frequency(document_frequency(tf), n_docs)
+        terms = materialize(terms, "index-vocabulary")
+    idf = inverse_document_frequency(terms, n_docs)
     if write_small_tables:
         idf = materialize(idf, "index-idf")
-    return TfIdfIndex(n_docs, vocab, idf, tf_idf_weights(tf, idf, vocab))
+    counts = doc_term_counts.join(F.broadcast(terms.select("term", "pos")), "term").select("doc_id", "pos", F.col("n").alias("c"))
+    vocab = terms.select("term", "pos", "n")
+    return TfIdfIndex(n_docs, vocab, idf, tf_idf_weights(term_frequency_from_counts(counts), idf, vocab))
 
 
 def query_weights(queries: DataFrame, vocab: DataFrame, idf: DataFrame) -> DataFrame:
@@ -255,6 +256,21 @@ def category_labels(page_categories: DataFrame) -> DataFrame:
             .where(F.col("category").isNotNull()).distinct())
 
 
+def topic_terms(weights: DataFrame, labels: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` terms that mark each label best, by average weight over the documents that carry it.
+
+    A document's labels are those of the page whose id equals its doc_id read as an integer; one
+    with several labels counts fully for each, one without a term as 0 for it.  Weights are
+    summed in every task first, so no task gathers the documents of a frequent label.
+    """
+    pages = weights.select("doc_id").distinct().join(labels, F.col("doc_id").try_cast("bigint") == F.col("page_id")).select("doc_id", "category")
+    sizes = pages.groupBy("category").agg(F.count(F.lit(1)).alias("n_pages"))
+    sums = weights.join(pages, "doc_id").groupBy("category", "term").agg(F.sum("weight").alias("total"))
+    averages = sums.join(sizes, "category").select("category", "term", (F.col("total") / F.col("n_pages")).alias("weight"), "n_pages")
+    return top_n_per_group(averages, ["category"], "weight", ["term"], n, decimals=SCORE_DECIMALS).select(
+        "category", "rank", "term", "weight", "n_pages")
+
+
 def knn_category_vote(neighbours: DataFrame, labels: DataFrame) -> DataFrame:
     """Majority topic among each request's neighbours; unlabelled neighbours do not vote.
 
@@ -405,6 +421,19 @@ SELECT doc_id, rank, term, weight FROM (
 WHERE rank <= 10
 """
 
+# Reference SQL (DuckDB): the ten terms with the highest average weight for every label.
+TOPIC_TERMS_SQL = f"""
+WITH w AS MATERIALIZED ({TF_IDF_WEIGHTS_SQL}),
+     l AS (SELECT DISTINCT d.doc_id, lower(trim(c.category)) AS category FROM (SELECT DISTINCT doc_id FROM w) d
+           JOIN page_categories c ON TRY_CAST(d.doc_id AS BIGINT) = c.page_id WHERE c.category IS NOT NULL),
+     s AS (SELECT category, count(*) AS n_pages FROM l GROUP BY category),
+     a AS (SELECT category, term, sum(weight) / any_value(n_pages) AS weight, any_value(n_pages) AS n_pages
+           FROM l JOIN s USING (category) JOIN w USING (doc_id) GROUP BY category, term)
+SELECT category, CAST(r AS INTEGER) AS rank, term, weight, n_pages FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY round(weight, 9) DESC, term) AS r FROM a) x
+WHERE r <= 10
+"""
+
 # Reference SQL (DuckDB): the ten most similar other documents of every document.
 SIMILAR_DOCUMENTS_SQL = f"""
 WITH w AS ({TF_IDF_WEIGHTS_SQL}),

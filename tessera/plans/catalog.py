@@ -106,9 +106,9 @@ def ingest_trip_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """One current row per trip after merging every delivery."""
-    rows = trip_jobs.typed_trip_rows(_trip_lines(spark, tables)).drop("pickup_date")
-    return trip_jobs.upsert_trips(None, rows)
+    """One current row per trip after merging the deliveries into a fresh table one by one."""
+    rows = materialize(trip_jobs.typed_trip_rows(_trip_lines(spark, tables)), "trip-rows")
+    return trip_jobs.upsert_trips(rows, scratch_path(spark, "current-trips")).drop("pickup_date")
 
 
 def driver_shifts(spark: SparkSession, tables: str) -> DataFrame:
@@ -431,6 +431,11 @@ def top_terms_per_document(spark: SparkSession, tables: str) -> DataFrame:
     return search.top_terms_per_document(_index(spark, tables).weights)
 
 
+def topic_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten terms that best mark each topic label."""
+    return search.topic_terms(materialize(_index(spark, tables).weights, "index-weights"), _labels(spark, tables))
+
+
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most similar other documents of every document."""
     return most_similar(_index(spark, tables).weights, None, 10)
@@ -458,7 +463,7 @@ def ingest_wiki_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Latest revision of every document."""
+    """Latest revision of every document after merging the dumps into a fresh table one by one."""
     docs = doc_source.parse_documents(_wiki_lines(spark, tables),
                                       keep=("file_name", "line_no", "ingest_ts"))
-    return search_jobs.upsert_documents(None, docs.dropDuplicates(["file_name", "line_no"]))
+    return search_jobs.upsert_documents(materialize(docs, "document-rows"), scratch_path(spark, "latest-documents"))

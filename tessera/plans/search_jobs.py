@@ -14,13 +14,13 @@ from tessera.operators.search import (
     nearest_documents,
     query_weights,
 )
-from tessera.plans.storage import new_rows, read_parquet_if_exists
-from tessera.plans.trip_jobs import latest_versions
+from tessera.plans.storage import merge_deliveries, new_rows, read_parquet_if_exists
 from tessera.session import materialize
 from tessera.sources.documents import document_rejects, parse_documents
 from tessera.sources.sinks import write_lines
 
 LINE_KEY = ["file_name", "line_no"]
+DOCUMENT_BUCKETS = 32
 DOCUMENT_COLUMNS = ["file_name", "line_no", "doc_id", "text", "ingest_ts"]
 
 
@@ -42,12 +42,15 @@ def ingest_wiki_lines(lines: DataFrame, table_path: str, rejects_path: str) -> D
     return spark.read.parquet(table_path).select(*DOCUMENT_COLUMNS)
 
 
-def upsert_documents(current: DataFrame | None, dump: DataFrame) -> DataFrame:
-    """Merge document rows into one row per doc_id, the greatest (ingest_ts, file_name,
-    line_no) winning; re-applying a dump leaves the result unchanged."""
-    rows = dump.select("doc_id", "text", "file_name", "line_no", "ingest_ts")
-    merged = rows if current is None else current.select(*rows.columns).unionByName(rows)
-    return latest_versions(merged, ["doc_id"], ["ingest_ts", "file_name", "line_no"])
+def upsert_documents(rows: DataFrame, table_path: str) -> DataFrame:
+    """Merge document rows into the stored table of latest revisions, in the order they arrived.
+
+    The greatest (ingest_ts, file_name, line_no) of a doc_id wins.  The table is stored in
+    ``DOCUMENT_BUCKETS`` buckets of ids; a delivery rewrites those that it touches.
+    """
+    rows = rows.select("doc_id", "text", "file_name", "line_no", "ingest_ts").withColumn(
+        "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(DOCUMENT_BUCKETS)).cast("int"))
+    return merge_deliveries(table_path, rows, "bucket", ["doc_id", "bucket"], ["ingest_ts", "file_name", "line_no"]).drop("bucket")
 
 
 def answer_requests(index: TfIdfIndex, requests: DataFrame) -> DataFrame:

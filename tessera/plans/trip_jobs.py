@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import tuple_line
 from tessera.operators.regression import is_regression_point
 from tessera.operators.trips import clean_trips, is_clean_trip, trip_rankings
-from tessera.plans.storage import new_rows, read_parquet_if_exists
+from tessera.plans.storage import latest_versions, merge_deliveries, new_rows, read_parquet_if_exists
 from tessera.session import materialize
 from tessera.sources.sinks import write_lines
 from tessera.sources.trips import (
@@ -65,18 +65,6 @@ def ingest_trip_lines(lines: DataFrame, table_path: str, rejects_path: str) -> D
     return spark.read.schema(schema).parquet(table_path).select(*TRIP_TABLE_COLUMNS)
 
 
-def latest_versions(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """One row per ``key``: the one with the greatest ``order`` tuple.
-
-    An aggregate (``max_by`` over a struct), so each task pre-reduces its rows per key
-    before the shuffle and a key with many versions never gathers them all in one place.
-    Applying the same rows again changes nothing.
-    """
-    others = [c for c in rows.columns if c not in key]
-    best = F.max_by(F.struct(*others), F.struct(*order)).alias("_best")
-    return rows.groupBy(*key).agg(best).select(*key, "_best.*").select(*rows.columns)
-
-
 def current_trips(lines: DataFrame, columns: list[str]) -> DataFrame:
     """The latest version of every trip in raw delivery lines, with its key and ``columns``.
 
@@ -87,29 +75,13 @@ def current_trips(lines: DataFrame, columns: list[str]) -> DataFrame:
     return latest_versions(rows.select(*wanted), TRIP_KEY, VERSION_ORDER)
 
 
-def upsert_trips(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Merge a delivery of typed trip rows into the current table by trip key; the version
-    with the greatest (ingest_ts, file_name, line_no) wins."""
-    merged = delivery if current is None else current.unionByName(delivery)
-    return latest_versions(merged, TRIP_KEY, VERSION_ORDER)
-
-
-def merge_trip_delivery(spark, current_path: str | None, delivery: DataFrame,
-                        new_path: str) -> DataFrame:
-    """Merge one delivery of typed trip rows into the stored table at ``current_path``
-    (None for the first delivery) and write the result as a new table at ``new_path``.
+def upsert_trips(rows: DataFrame, table_path: str) -> DataFrame:
+    """Merge typed trip rows into the stored table of current trips, in the order they arrived.
 
-    The newest version of every trip key wins, so applying a delivery a second time writes
-    an unchanged table.  The result is written partitioned by pickup date.
+    The version with the greatest (ingest_ts, file_name, line_no) wins.  The table is stored by
+    pickup date, so a delivery rewrites only its own days.
     """
-    current = None if current_path is None else read_parquet_if_exists(spark, current_path)
-    if current is not None:
-        current = current.select(*delivery.columns)
-    merged = upsert_trips(current, delivery)
-    merged = merged.withColumn("pickup_date", pickup_date(F.col("pickup_datetime")))
-    (merged.repartitionByRange("pickup_date", "file_name", "line_no")
-     .write.mode("errorifexists").partitionBy("pickup_date").parquet(new_path))
-    return spark.read.parquet(new_path).select(*delivery.columns)
+    return merge_deliveries(table_path, rows, "pickup_date", TRIP_KEY, VERSION_ORDER)
 
 
 def trip_rankings_report(lines: DataFrame, out_dir: str, n: int = 10) -> DataFrame:
@@ -192,5 +164,5 @@ FROM l LEFT JOIN p USING (file_name)
 """
 
 
-__all__ = ["typed_trip_rows", "ingest_trip_lines", "latest_versions", "upsert_trips",
+__all__ = ["typed_trip_rows", "ingest_trip_lines", "current_trips", "upsert_trips",
            "trip_rankings_report", "trip_line_quality_report", "field_count"]

@@ -64,9 +64,18 @@ def test_delivery_with_only_a_header(spark):
         assert found.count() == 0 and dict(found.dtypes)["pickup_date"] == "date"
 
 
-def test_sample_of_a_very_frequent_row(spark):
-    rows = spark.range(250_000).select((F.col("id") < 0).alias("x"))
-    assert sampling.occurrences(rows).agg(F.count_distinct("_copy"), F.max("_copy")).first()[:] == (250_000, 250_000)
+def test_sample_of_a_row_with_billions_of_copies(spark):
+    counted = spark.createDataFrame([(1, 10**12), (2, 5), (3, 10**12)], "x int, _copies long")
+    found = sampling.drawn(counted, ["x"], 2000, 1, 0).groupBy("x").count().collect()
+    assert {r["x"] for r in found} == {1, 3} and all(850 < r["count"] < 1150 for r in found)
+
+
+def test_every_copy_is_equally_likely(spark):
+    # one row stands for 30 of 60 occurrences; of 10 draws, 5 should be copies of it
+    counted = spark.createDataFrame([(0, 30), *((k, 1) for k in range(1, 31))], "x int, _copies long").cache()
+    hits = [sampling.drawn(counted, ["x"], 10, seed, 0).where("x = 0").count() for seed in range(60)]
+    assert abs(sum(hits) / 60 - 5) < 0.75 and len(set(hits)) > 3
+    assert sampling.drawn(counted, ["x"], 100, 1, 0).groupBy("x").count().where("x = 0").first()["count"] == 30
 
 
 def test_dense_vectors_fill_gaps(spark):

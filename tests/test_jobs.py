@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,29 +80,42 @@ def test_ingest_is_idempotent(spark, tables_dir):
                                          f"{base}/q").count() == n
 
 
-def test_upsert_later_delivery_wins_and_reapplying_changes_nothing(spark, tables_dir):
-    rows = trip_jobs.typed_trip_rows(load(spark, tables_dir, "trip_lines")).drop("pickup_date")
-    merged = trip_jobs.upsert_trips(None, rows)
-    again = trip_jobs.upsert_trips(merged, rows)
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, again.collect()))
-    keys = trip_jobs.TRIP_KEY
-    assert merged.count() == merged.select(*keys).distinct().count()
-    latest = rows.groupBy(*keys).agg(F.max(F.struct("ingest_ts", "file_name", "line_no")).alias("v"))
-    check = merged.join(latest, keys).where(
-        F.struct("ingest_ts", "file_name", "line_no") != F.col("v"))
-    assert check.count() == 0
-
-
-def test_merging_deliveries_one_by_one_equals_one_merge(spark, tables_dir):
-    rows = trip_jobs.typed_trip_rows(load(spark, tables_dir, "trip_lines")).drop("pickup_date")
-    times = [r.ingest_ts for r in rows.select("ingest_ts").distinct().orderBy("ingest_ts").collect()]
-    cut = times[len(times) // 2]
-    early, late = rows.where(F.col("ingest_ts") <= cut), rows.where(F.col("ingest_ts") > cut)
-    base = fresh_dir()
-    first = trip_jobs.merge_trip_delivery(spark, None, early, f"{base}/v1")
-    second = trip_jobs.merge_trip_delivery(spark, f"{base}/v1", late, f"{base}/v2")
-    again = trip_jobs.merge_trip_delivery(spark, f"{base}/v2", late, f"{base}/v3")
-    whole = trip_jobs.upsert_trips(None, rows)
-    assert first.count() > 0
-    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, whole.collect()))
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, second.collect()))
+def test_deliveries_merge_into_the_stored_table(spark, tables_dir):
+    rows = trip_jobs.typed_trip_rows(load(spark, tables_dir, "trip_lines")).cache()
+    times = sorted(r.ingest_ts for r in rows.select("ingest_ts").distinct().collect())
+    cut, path = times[len(times) // 2], os.path.join(fresh_dir(), "trips")
+    late = rows.where(F.col("ingest_ts") > cut)
+    assert trip_jobs.upsert_trips(rows.where(F.col("ingest_ts") <= cut), path).count() > 0
+    second = sorted(map(tuple, trip_jobs.upsert_trips(late, path).collect()), key=str)
+    again = sorted(map(tuple, trip_jobs.upsert_trips(late, path).collect()), key=str)
+    newest = {}
+    for r in sorted(rows.collect(), key=lambda r: (r.ingest_ts, r.file_name, r.line_no)):
+        newest[r.medallion, r.driver_id, r.pickup_datetime] = tuple(r)
+    assert second == again == sorted(newest.values(), key=str)
+
+
+def test_a_delivery_rewrites_only_its_own_days(spark):
+    def trips(*rows):
+        return spark.createDataFrame([("f", k, "m", "d", day and f"{day} 08:00:00", datetime(2024, 2, k), day and date.fromisoformat(day)) for k, day in rows],
+                                     "file_name string, line_no long, medallion string, driver_id string, pickup_datetime string, ingest_ts timestamp_ntz, pickup_date date")
+
+    def files():
+        return {os.path.relpath(f, path) for f in glob.glob(f"{path}/*/*.parquet")}
+
+    path = os.path.join(fresh_dir(), "trips")
+    trip_jobs.upsert_trips(trips((1, "2024-01-01"), (2, "2024-01-02"), (3, None)), path)
+    before = files()
+    table = trip_jobs.upsert_trips(trips((4, "2024-01-02"), (5, "2024-01-03"), (6, None)), path)
+    assert sorted((r.line_no, str(r.pickup_date)) for r in table.collect()) == [(1, "2024-01-01"), (4, "2024-01-02"), (5, "2024-01-03"), (6, "None")]
+    assert {f.split("/")[0] for f in before & files()} == {"pickup_date=2024-01-01"}
+
+
+def test_document_revisions_merge_into_the_stored_table(spark):
+    rows = spark.createDataFrame([("a", "old", "f", 1, datetime(2024, 1, 1)), ("a", "new", "f", 2, datetime(2024, 5, 1)), ("b", "only", "f", 3, datetime(2024, 1, 1)),
+                                  ("", "", "f", 4, datetime(2024, 5, 1))], "doc_id string, text string, file_name string, line_no long, ingest_ts timestamp_ntz")
+    path = os.path.join(fresh_dir(), "documents")
+    for _ in range(2):
+        found = search_jobs.upsert_documents(rows, path)
+        assert {r.doc_id: r.text for r in found.collect()} == {"a": "new", "b": "only", "": ""} and found.count() == 3
+    assert search_jobs.upsert_documents(rows.limit(0), path).count() == 3
+    assert search_jobs.upsert_documents(rows.limit(0), path + "-none").count() == 0

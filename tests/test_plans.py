@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tessera.plans import catalog
 
 
@@ -38,3 +40,11 @@ def test_points_read_only_the_line(spark, tables_dir):
     plan = plan_of(catalog.fit_line(spark, tables_dir))
     assert "ReadSchema: struct<value:string>" in plan
     assert "Generate inline" in plan
+
+
+def test_index_shuffles_the_counts_by_document_only(spark):
+    from tessera.operators.search import index_from_counts
+    counts = spark.createDataFrame([("a", "x", 1), ("a", "y", 2), ("b", "x", 1)], "doc_id string, term string, n long")
+    n_docs = spark.createDataFrame([(2,)], "n_docs long")
+    plan = plan_of(index_from_counts(counts, n_docs).weights)
+    assert "hashpartitioning(doc_id" in plan and not re.search(r"hashpartitioning\(doc_id#\d+, pos", plan)

@@ -56,6 +56,7 @@ CASES = {
     "knn_category_vote": search.KNN_CATEGORY_VOTE_SQL,
     "wiki_knn_search": search.KNN_VOTE_SQL,
     "top_terms_per_document": search.TOP_TERMS_PER_DOCUMENT_SQL,
+    "topic_terms": search.TOPIC_TERMS_SQL,
     "similar_documents": search.SIMILAR_DOCUMENTS_SQL,
     "ingest_trip_lines": trip_jobs.INGEST_TRIP_LINES_SQL,
     "upsert_trips": trip_jobs.UPSERT_TRIPS_SQL,
