@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.expressions import let
 from tessera.llm.order import numbered
 from tessera.session import materialize
 

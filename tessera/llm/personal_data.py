@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.expressions import BLANK, BLOCK, SPAN, collect_fold, find_spans, let, outside
+from tessera.functions.folds import BLOCK, collect_fold, let
+from tessera.llm.expressions import BLANK, SPAN, find_spans, outside
 from tessera.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.expressions import BLANK, let, words_of
+from tessera.functions.folds import let
+from tessera.llm.expressions import BLANK, words_of
 
 SYMBOLS = "#*$%&|<>"
 CAPITALS = r"\p{Lu}\p{Lu}"

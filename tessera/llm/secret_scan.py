@@ -14,7 +14,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessera.llm.expressions import SPAN, find_spans, let, outside
+from tessera.functions.folds import let
+from tessera.llm.expressions import SPAN, find_spans, outside
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""")
 ASSIGN_HEAD = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
