@@ -22,6 +22,7 @@ from tessera.sources.documents import PARSE_DOCUMENTS_SQL
 VOCABULARY_SIZE = 20000
 SCORE_DECIMALS = 9
 REQUEST_ROWS_PER_BROADCAST = 1_000_000
+DOCUMENTS_PER_BLOCK, FIRST_BLOCKS = 16, 8
 
 
 def tokenize_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -451,23 +452,31 @@ WHERE rank <= 10
 """
 
 
-def heaviest_terms(qw: DataFrame, share: float) -> DataFrame:
-    """Each request's heaviest terms that together hold at least ``share`` of its weight."""
-    heavier = Window.partitionBy("query_id").orderBy(F.desc("weight"), "pos").rowsBetween(
-        Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("weight").over(heavier), F.lit(0.0))
-    total = F.sum("weight").over(Window.partitionBy("query_id"))
-    return (qw.withColumn("_before", before).withColumn("_total", total)
-            .where(F.col("_before") <= share * F.col("_total")).select(*qw.columns))
+def in_blocks(weights: DataFrame, size: int = DOCUMENTS_PER_BLOCK) -> DataFrame:
+    """Weights with the ``block`` of their document; a block holds ``size`` documents at most.
 
+    Documents are put in the order of their heaviest term, so that those which can reach high
+    scores share a few blocks.
+    """
+    strength = weights.groupBy("doc_id").agg(F.max("weight").alias("heaviest"))
+    ordered = strength.repartitionByRange("heaviest", "doc_id").sortWithinPartitions("heaviest", "doc_id")
+    blocks = materialize(ordered.select("doc_id", F.monotonically_increasing_id().alias("at")), "document-blocks")
+    # the running number starts anew, 33 bits higher, in every task
+    return weights.join(blocks.select("doc_id", F.floor(F.col("at") / size).alias("block")), "doc_id")
+
+
+def block_bounds(qw: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The highest score that a document of each block can reach, per request that it shares a term with."""
+    highest = blocks.groupBy("block", "pos").agg(F.max("weight").alias("most"))
+    return qw.join(highest, "pos").groupBy("query_id", "block").agg(F.sum(F.col("weight") * F.col("most")).alias("bound"))
 
-def approx_nearest_documents(queries: DataFrame, qw: DataFrame, index: TfIdfIndex,
-                             share: float = 0.9) -> DataFrame:
-    """Approximate ``k`` nearest documents with exact scores.
 
-    Every document that holds one of a request's heaviest terms is a candidate.  The terms left
-    out are the common ones, which have the longest lists of documents and add little to a
-    score.  A document is missed only if it shares nothing but those terms with the request.
+def nearest_documents_by_block(queries: DataFrame, qw: DataFrame, index: TfIdfIndex) -> DataFrame:
+    """The rows of ``nearest_documents``, without scoring the blocks that cannot hold any of them.
+
+    Every block of documents stores the highest weight of each term, which bounds the scores in it.
+    The blocks with the highest bounds are scored first.  The k-th best score found there is a
+    limit: only blocks whose bound reaches it are scored as well.
     """
     qw = materialize(qw, "request-weights")
     eligible = _eligible_requests(queries, qw)
@@ -475,13 +484,29 @@ def approx_nearest_documents(queries: DataFrame, qw: DataFrame, index: TfIdfInde
     if k_max is None:
         schema = "query_id bigint, rank int, doc_id string, score double"
         return queries.sparkSession.createDataFrame([], schema)
-    fillers = _smallest_ids(eligible, index.doc_ids(), int(k_max))
-    candidates = (heaviest_terms(qw, share).join(index.weights.select("pos", "doc_id"), "pos")
-                  .select("query_id", "doc_id").unionByName(fillers).distinct())
-    exact = (candidates.join(qw, "query_id")
-             .join(index.weights.select("doc_id", "pos", F.col("weight").alias("dw")), ["doc_id", "pos"])
-             .groupBy("query_id", "doc_id").agg(F.sum(F.col("weight") * F.col("dw")).alias("score")))
-    return _filled_lists(exact, fillers, eligible, int(k_max))
+    blocks = materialize(in_blocks(index.weights), "weight-blocks")
+
+    def scored(wanted: DataFrame) -> DataFrame:
+        terms = wanted.select("query_id", "block").join(qw, "query_id")
+        scores = terms.join(blocks.select("block", "pos", "doc_id", F.col("weight").alias("dw")), ["block", "pos"]).groupBy(
+            "query_id", "doc_id").agg(F.sum(F.col("weight") * F.col("dw")).alias("score"))
+        return top_n_per_group(scores.join(eligible, "query_id"), ["query_id"], "score", ["doc_id"], n="k",
+                               decimals=SCORE_DECIMALS, max_n=int(k_max)).select("query_id", "k", "rank", "doc_id", "score")
+
+    promising = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("bound"), "block")) <= FIRST_BLOCKS
+    bounds = block_bounds(qw, blocks).join(eligible.select("query_id"), "query_id")
+    first = materialize(bounds.withColumn("_first", promising), "ranked-blocks")
+    best = materialize(scored(first.where("_first")), "first-scores")
+    # ties at nine decimals still count, so a bound may be that much lower
+    limits = best.where("rank = k").select("query_id", (F.col("score") - 10.0 ** -SCORE_DECIMALS).alias("limit"))
+    rest = scored(open_blocks(first.where("not _first"), limits))
+    found = best.unionByName(rest).select("query_id", "doc_id", "score")
+    return _filled_lists(found, _smallest_ids(eligible, index.doc_ids(), int(k_max)), eligible, int(k_max))
+
+
+def open_blocks(bounds: DataFrame, limits: DataFrame) -> DataFrame:
+    """Blocks whose bound reaches the request's limit; all of them for a request without one."""
+    return bounds.join(limits, "query_id", "left").where("limit is null or bound >= limit")
 
 
 def knn_category_classify(weights: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import space_tokens, space_tokens_trimmed
 from tessera.operators.ranking import top_n
+from tessera.session import materialize
 
 
 def split_words(lines: DataFrame) -> DataFrame:
@@ -34,6 +35,30 @@ def word_count(lines: DataFrame, keep_trailing_empty: bool = True) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def word_pairs(lines: DataFrame) -> DataFrame:
+    """How strongly every two neighbouring words belong together, as a signed log-likelihood ratio.
+
+    A pair is a non-empty word and the next one of its line; a line that was loaded twice counts
+    once.  Pairs are counted first, so the totals of a frequent word are added up from one row per
+    partner.  The score is negative for words that meet less often than by chance.
+    """
+    words = F.array_remove(space_tokens(F.col("value")), "")
+    once = lines.select("file_name", "line_no", "value").dropDuplicates(["file_name", "line_no"])
+    followed = once.select(words.alias("w")).where(F.size("w") > 1).select(F.explode(F.arrays_zip(
+        F.slice("w", F.lit(1), F.size("w") - 1).alias("first"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second"))).alias("p"))
+    pairs = materialize(followed.groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("n")), "word-pairs")
+    firsts, seconds = (pairs.groupBy(side).agg(F.sum("n").alias(total)) for side, total in (("first", "a"), ("second", "b")))
+    total = F.broadcast(pairs.agg(F.sum("n").alias("t")))
+
+    def part(seen: str, row: str, column: str) -> str:
+        return f"CASE WHEN {seen} > 0 THEN ({seen}) * (ln({seen}) + ln(t) - ln({row}) - ln({column})) ELSE 0 END"
+
+    ratio = F.expr("2 * (" + " + ".join([part("n", "a", "b"), part("a - n", "a", "t - b"), part("b - n", "t - a", "b"),
+                                          part("t - a - b + n", "t - a", "t - b")]) + ")")
+    return pairs.join(firsts, "first").join(seconds, "second").crossJoin(total).select(
+        "first", "second", "n", F.when(F.col("n") * F.col("t").cast("double") < F.col("a") * F.col("b").cast("double"), -ratio).otherwise(ratio).alias("score"))
+
+
 def top_words(counts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent tokens, ties by token in code-point order."""
     return top_n(counts, "n", ["word"], n)

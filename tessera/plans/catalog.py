@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import regression as reg
 from tessera.operators import monthly_fares, search, trip_times, trips, words
+from tessera.operators import page_groups as unlabelled
 from tessera.operators.similarity import most_similar
 from tessera.plans import fit_jobs, search_jobs, trip_jobs, word_jobs
 from tessera.session import materialize, scratch_path
@@ -271,6 +272,11 @@ def top_words(spark: SparkSession, tables: str) -> DataFrame:
     return words.top_words(words.word_count(_book_lines(spark, tables)))
 
 
+def word_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """How strongly every two neighbouring words belong together."""
+    return words.word_pairs(_book_lines(spark, tables))
+
+
 def word_count_by_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Occurrences of every token in each book file."""
     return words.word_count_by_volume(_book_lines(spark, tables))
@@ -431,6 +437,11 @@ def top_terms_per_document(spark: SparkSession, tables: str) -> DataFrame:
     return search.top_terms_per_document(_index(spark, tables).weights)
 
 
+def page_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight groups of pages with similar content, found without labels."""
+    return unlabelled.page_groups(_index(spark, tables).weights)
+
+
 def topic_terms(spark: SparkSession, tables: str) -> DataFrame:
     """The ten terms that best mark each topic label."""
     return search.topic_terms(materialize(_index(spark, tables).weights, "index-weights"), _labels(spark, tables))
@@ -442,11 +453,11 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_nearest_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate k nearest documents from the requests' heaviest terms, exact scores."""
+    """The k nearest documents of every request, scoring only blocks that can hold them."""
     index = _index(spark, tables).materialize()
     requests = _requests(spark, tables)
     qw = search.query_weights(requests, index.vocabulary, index.idf)
-    return search.approx_nearest_documents(requests, qw, index)
+    return search.nearest_documents_by_block(requests, qw, index)
 
 
 def wiki_knn_search(spark: SparkSession, tables: str) -> DataFrame:
