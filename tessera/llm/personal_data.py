@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.folds import BLOCK, collect_fold, let
-from tessera.llm.expressions import BLANK, SPAN, find_spans, outside
+from tessera.functions.folds import let
+from tessera.llm.expressions import BLANK, SPAN, find_spans, masked, outside
 from tessera.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -118,31 +118,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "a.*", F.coalesce("b.other", F.array().cast(f"array<{SPAN}>")).alias("other"))
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with ``<kind>`` in place of every span (start, end, kind); overlaps are joined.
-
-    Spans are first turned into the gaps between them.  A place in a string is found by counting
-    its characters, so the text is cut into one stretch per block of gaps before it is cut finely.
-    """
-    gap = "struct<start:int,end:int,kind:string>"
-
-    def step(at: Column, span: Column) -> tuple[Column, Column]:
-        before = F.struct(at.alias("start"), span["start"].alias("end"), span["kind"].alias("kind")).cast(gap)
-        return F.greatest(at, span["end"]), F.when(span["start"] >= at, before)
-
-    def stretch(gaps: Column) -> Column:
-        first = F.get(gaps, 0)["start"]
-        part = F.substring(text, first + 1, F.element_at(gaps, -1)["end"] - first)
-        return let(part, lambda p: F.array_join(F.transform(gaps, lambda g: F.concat(
-            F.substring(p, g["start"] - first + 1, g["end"] - g["start"]), g["kind"])), ""))
-
-    end = F.array(F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit("").alias("kind")))
-    shown = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("<"), s["kind"], F.lit(">")).alias("kind")))
-    gaps = collect_fold(F.concat(F.array_sort(shown), end), F.lit(0), "int", gap, step)
-    return let(gaps, lambda whole: F.array_join(F.transform(
-        F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK)), lambda k: stretch(F.slice(whole, k, F.lit(BLOCK)))), ""))
-
-
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with every piece of personal data replaced by its kind in angle brackets.
 
@@ -151,9 +126,9 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def places(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
-    spans = F.concat(*[places(kind) for kind in [*KINDS, "other"]])
-    found = find_personal_data(docs).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), spans.alias("_spans")).where(F.size("_spans") > 0).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_spans")))
-    return docs.join(found, same, "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    found = find_personal_data(docs).select("doc_id", "text_key", F.concat(*[places(kind) for kind in [*KINDS, "other"]]).alias("spans")).where(
+        F.size("spans") > 0).distinct()
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.xxhash64("d.text") == F.col("f.text_key"))
+    text = F.when(F.col("f.spans").isNull(), F.col("d.text")).otherwise(masked(F.col("d.text"), F.col("f.spans")))
+    return docs.alias("d").join(found.alias("f"), same, "left").select(
+        *[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])

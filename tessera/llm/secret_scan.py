@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.folds import let
-from tessera.llm.expressions import SPAN, find_spans, outside
+from tessera.llm.expressions import SPAN, find_spans, masked, outside
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""")
 ASSIGN_HEAD = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -89,3 +89,13 @@ def secrets_of(text: Column) -> Column:
     return let(found, lambda s: F.struct(
         s["assign"].alias("assign"), s["access"].alias("access"), s["hex"].alias("hex"),
         outside(s["entropy"], F.concat(s["assign"], s["access"], s["hex"])).cast(f"array<{SPAN}>").alias("entropy")))
+
+
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """The documents with ``<secret>`` in place of everything that ``secrets_of`` finds.
+
+    All columns are kept; null, empty and other texts without findings are unchanged.
+    """
+    places = let(secrets_of(F.col("text")), lambda found: F.transform(F.concat(*[found[kind] for kind in KINDS]), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.lit("secret").alias("kind"))))
+    return docs.withColumn("text", let(places, lambda spans: F.when(F.size(spans) > 0, masked(F.col("text"), spans)).otherwise(F.col("text"))))

@@ -86,6 +86,32 @@ def test_pipeline_keeps_one_copy_and_masks(spark, tmp_path):
     assert found and found <= {0, 2}
 
 
+def test_pipeline_masks_before_it_encodes(spark, tmp_path):
+    import corpus_pipeline
+    from tessera.llm import bpe
+
+    # invented person and credential; the names of the other columns are those that stages use themselves
+    names = ["n_words", "failed", "_row", "_times", "row", "row_key", "_spans", "ids", "spans", "d", "f"]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names)
+    rows = [(4, "mail x@example.org or use token=abcdef12 now", "a", *range(len(names)))]
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "source", *names]
+    assert [tuple(r) for r in docs.collect()] == [(4, "mail <email> or use <secret> now", "a", *range(len(names)))]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    row = bpe.decode_documents(encoded, corpus_pipeline.word_tokenizer()).first()
+    assert row["doc_id"] == 4 and row["n_tokens"] == len(row["ids"]) // 4 and "email" in row["decoded"] and "example" not in row["decoded"]
+
+
+def test_pipeline_of_an_empty_table(spark, tmp_path):
+    import corpus_pipeline
+
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_pipeline_stages_with_repeated_and_missing_ids(spark):
     import corpus_pipeline
 
