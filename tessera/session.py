@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/tessera/{name}-{uuid.uuid4().hex}"
 
 
+_written: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Delete the tables that ``materialize`` writes inside the block when it ends.
+
+    The block gets the list of their paths; those that it takes out of the list are kept.
+    """
+    paths: list[str] = []
+    _written.append(paths)
+    try:
+        yield paths
+    finally:
+        _written.remove(paths)
+        delete_tables(spark, paths)
+
+
+def delete_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that this session wrote with ``materialize``."""
+    for path in paths:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def materialize(df, name: str):
     """Write ``df`` once as a Parquet table under the checkpoint root and read it back.
 
@@ -62,4 +88,6 @@ def materialize(df, name: str):
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    if _written:
+        _written[-1].append(path)
     return df.sparkSession.read.parquet(path)
