@@ -51,6 +51,28 @@ def test_document_groups(spark):
     assert shingle_join.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_large_families_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "PART", 12)  # many parts in a block
+    rng, texts = random.Random(15), []
+    for edits in (1, 6, 9):  # the last ones are near the limit, so many pairs fail
+        words = [f"w{rng.randint(0, 5000)}" for _ in range(150)]
+        for _ in range(60):
+            copy = list(words)
+            for _ in range(edits):
+                copy[rng.randrange(len(copy))] = f"new{rng.randint(0, 9999)}"
+            texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for t in texts]
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = smallest_reachable(range(len(sets)), links)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()} == want
+    # a family that its centres join leaves nothing to pair
+    close = shingle_join.profiles(docs.where("doc_id < 60"), 5)
+    blocks = shingle_join.shared_blocks(close)
+    joined = components(shingle_join.decided(docs, shingle_join.centre_pairs(blocks), 5, 80))
+    assert joined.count() == 60 and shingle_join.possible_pairs(close, blocks, joined, 80).count() == 0
+
+
 def test_vector_groups(spark):
     rng, rows = np.random.default_rng(6), []
     for _ in range(25):
