@@ -4,11 +4,16 @@ Iterative quantisation turns the principal axes of a sample so that the signs of
 coordinates lose as little as possible.  The sign codes are cut into pieces, one hash table
 each; vectors meet where a piece differs in at most one bit.  What meets is compared by the
 cosine of the original vectors.
+
+Pieces grow wider with the logarithm of the number of vectors, so a bucket holds as many unrelated
+ones in a large table as in a small one.  Wider pieces agree less often, so there are more of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +26,51 @@ from tessera.session import materialize
 #: Vectors of a length at most that its rotation is learned from; all are indexed.
 LEARNING_VECTORS = 20_000
 ITERATIONS = 30
-BITS, PIECES = 64, 4
-#: Codes that differ in more bits are not compared: at a cosine of 0.95, 64 bits differ in 6.5 on average.
-MOST_BITS = 20
+NARROWEST, WIDEST = 16, 32
+#: Share of the pairs at a cosine of 0.95 that may differ in two or more bits of every piece, were bits independent.
+MISSED = 0.06
+#: Share of differing bits beyond which codes are not compared: at a cosine of 0.95 a tenth differs on average.
+MOST_APART = 20 / 64
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Bits of a piece and number of pieces; a 64-bit word of a code holds as many whole pieces as fit."""
+
+    width: int
+    pieces: int
+
+    @property
+    def in_word(self) -> int:
+        return 64 // self.width
+
+    @property
+    def words(self) -> int:
+        return -(-self.pieces // self.in_word)
 
+    @property
+    def bits(self) -> int:
+        return self.width * self.pieces
 
-def learn_rotation(sample: np.ndarray) -> np.ndarray:
+
+def layout_for(vectors: int) -> Layout:
+    """Pieces with about one value for each of the vectors, and as many of them as keep the share missed."""
+    width = min(max(math.ceil(math.log2(max(vectors, 1))), NARROWEST), WIDEST)
+    apart = math.acos(0.95) / math.pi
+    meets = (1 - apart) ** width + width * apart * (1 - apart) ** (width - 1)
+    return Layout(width, round(math.log(MISSED) / math.log(1 - meets)))
+
+
+def learn_rotation(sample: np.ndarray, n_bits: int) -> np.ndarray:
     """Matrix whose products' signs are balanced binary codes of unit vectors."""
     rng = np.random.default_rng(5)
     dimensions = sample.shape[1]
     _, axes = np.linalg.eigh(sample.T @ sample)
-    axes = axes[:, ::-1][:, :BITS]
-    if dimensions < BITS:  # more bits than axes: further random directions
-        axes = np.hstack([axes, rng.normal(size=(dimensions, BITS - dimensions))])
+    axes = axes[:, ::-1][:, :n_bits]
+    if dimensions < n_bits:  # more bits than axes: further random directions
+        axes = np.hstack([axes, rng.normal(size=(dimensions, n_bits - dimensions))])
     projected = sample @ axes
-    turn = np.linalg.qr(rng.normal(size=(BITS, BITS)))[0]
+    turn = np.linalg.qr(rng.normal(size=(n_bits, n_bits)))[0]
     for _ in range(ITERATIONS):
         left, _, right = np.linalg.svd(np.sign(projected @ turn).T @ projected)
         turn = right.T @ left.T
@@ -48,9 +83,10 @@ def valid(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def codes_of(vectors: DataFrame, rotations: dict[int, np.ndarray]) -> DataFrame:
-    """Sign codes of the vectors (vec_id, vector) under the rotation for their length."""
+def codes_of(vectors: DataFrame, rotations: dict[int, np.ndarray], layout: Layout) -> DataFrame:
+    """Sign codes of the vectors (vec_id, vector) under the rotation for their length, in columns word0, word1, ..."""
     shared = vectors.sparkSession.sparkContext.broadcast(rotations)
+    words, in_word, width = layout.words, layout.in_word, layout.width
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,34 +94,39 @@ def codes_of(vectors: DataFrame, rotations: dict[int, np.ndarray]) -> DataFrame:
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
                 values = np.array(part.column("vector").flatten()).reshape(part.num_rows, -1)
-                bits = np.packbits(values @ shared.value[int(length)] > 0, axis=1, bitorder="little")
-                yield pa.RecordBatch.from_pydict({"vec_id": part.column("vec_id"), "length": part.column("length"),
-                                                  "code": pa.array(bits.view(np.int64).ravel())})
-
-    return vectors.select("vec_id", F.size("vector").alias("length"), "vector").mapInArrow(encode, "vec_id long, length int, code long")
-
+                signs = values @ shared.value[int(length)] > 0
+                bits = np.zeros((part.num_rows, words, 64), dtype=bool)
+                for word in range(words):
+                    own = signs[:, word * in_word * width:(word + 1) * in_word * width]
+                    bits[:, word, :own.shape[1]] = own
+                codes = np.packbits(bits, axis=2, bitorder="little").view(np.int64)[:, :, 0]
+                yield pa.RecordBatch.from_pydict({"vec_id": part.column("vec_id"), "length": part.column("length")} | {
+                    f"word{k}": pa.array(np.ascontiguousarray(codes[:, k])) for k in range(words)})
 
-def piece(code: Column, k: int | Column) -> Column:
-    width = BITS // PIECES
-    return F.shiftrightunsigned(code, k * width).bitwiseAND(F.lit((1 << width) - 1))
+    return vectors.select("vec_id", F.size("vector").alias("length"), "vector").mapInArrow(
+        encode, "vec_id long, length int, " + ", ".join(f"word{k} long" for k in range(words)))
 
 
-def candidates(codes: DataFrame) -> DataFrame:
+def candidates(codes: DataFrame, layout: Layout) -> DataFrame:
     """Pairs (a < b) of one length whose codes have a piece that differs in at most one bit; each pair once."""
-    width = BITS // PIECES
-    flips = F.array(*[F.lit(x).cast("long") for x in (0, *(1 << k for k in range(width)))])
-    tables = [codes.select("vec_id", "length", "code", F.lit(k).alias("k"), piece(F.col("code"), k).alias("key")) for k in range(PIECES)]
-    stored = tables[0]
-    for table in tables[1:]:
-        stored = stored.unionAll(table)
-    asked = stored.select(F.col("vec_id").alias("b"), F.col("code").alias("code_b"), "length", "k", "key", F.explode(flips).alias("flip")).select(
-        "b", "code_b", "length", "k", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
-    apart = F.col("code").bitwiseXOR(F.col("code_b"))
-    fresh = F.lit(True)
-    for k in range(PIECES - 1):
+    words = [f"word{k}" for k in range(layout.words)]
+
+    def piece(word_of: list[Column], k: int) -> Column:
+        return F.shiftrightunsigned(word_of[k // layout.in_word], k % layout.in_word * layout.width).bitwiseAND(F.lit((1 << layout.width) - 1))
+
+    flips = F.array(*[F.lit(x).cast("long") for x in (0, *(1 << k for k in range(layout.width)))])
+    keys = F.array(*[piece([F.col(w) for w in words], k) for k in range(layout.pieces)])
+    stored = codes.select("vec_id", "length", *words, F.posexplode(keys).alias("k", "key"))
+    asked = stored.select(F.col("vec_id").alias("b"), "length", *words, "k", "key", F.explode(flips).alias("flip")).select(
+        "b", "length", *words, "k", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
+    apart = [F.col(f"s.{w}").bitwiseXOR(F.col(f"q.{w}")) for w in words]
+    n_apart, fresh = F.lit(0), F.lit(True)
+    for word in apart:
+        n_apart = n_apart + F.bit_count(word)
+    for k in range(layout.pieces - 1):
         fresh = fresh & ((F.col("s.k") <= k) | (F.bit_count(piece(apart, k)) > 1))
     met = (F.col("s.length") == F.col("q.length")) & (F.col("s.k") == F.col("q.k")) & (F.col("s.key") == F.col("q.key")) & (F.col("vec_id") < F.col("b"))
-    return stored.alias("s").join(asked.alias("q"), met & (F.bit_count(apart) <= MOST_BITS) & fresh).select(
+    return stored.alias("s").join(asked.alias("q"), met & (n_apart <= int(MOST_APART * layout.bits)) & fresh).select(
         F.col("vec_id").alias("a"), "b")
 
 
@@ -109,12 +150,12 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         "vec_id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
     unit = materialize(unit, "unit-vectors")
     copies = materialize(unit.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies")), "vector-copies")
-    rotations = {}
+    layout, rotations = layout_for(copies.count()), {}
     for length in lengths:
         sample = unit.where(F.size("vector") == length).orderBy(F.xxhash64("vec_id")).limit(LEARNING_VECTORS).select("vector").toArrow()
-        rotations[length] = learn_rotation(np.array(sample.column("vector").combine_chunks().flatten()).reshape(-1, length))
+        rotations[length] = learn_rotation(np.array(sample.column("vector").combine_chunks().flatten()).reshape(-1, length), layout.bits)
     firsts = copies.select(F.col("first_id").alias("vec_id"), "vector", "n_copies")
-    pairs = candidates(materialize(codes_of(firsts, rotations), "vector-codes"))
+    pairs = candidates(materialize(codes_of(firsts, rotations, layout), "vector-codes"), layout)
     left, right = (firsts.select(F.col("vec_id").alias(i), F.col("vector").alias(f"v{i}"), F.col("n_copies").alias(f"n{i}")) for i in "ab")
     product = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     links = materialize(pairs.join(left, "a").join(right, "b").where(product >= cosine).select("a", "b", "na", "nb"), "vector-links")

@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tessera.llm import shingle_join, vector_dedup
 from tessera.llm.components import components
@@ -73,7 +74,16 @@ def test_large_families_of_near_copies(spark, monkeypatch):
     assert joined.count() == 60 and shingle_join.possible_pairs(close, blocks, joined, 80).count() == 0
 
 
-def test_vector_groups(spark):
+def test_code_pieces_grow_with_the_table():
+    small, large, huge = (vector_dedup.layout_for(n) for n in (1000, 10**6, 10**9))
+    assert (small.width, small.pieces) == (16, 4)
+    for layout, n in ((large, 10**6), (huge, 10**9)):
+        assert n <= 2 ** layout.width and layout.bits <= 64 * layout.words
+
+
+@pytest.mark.parametrize("narrowest", [16, 21])
+def test_vector_groups(spark, monkeypatch, narrowest):
+    monkeypatch.setattr(vector_dedup, "NARROWEST", narrowest)  # 21 bits as in a table of two million
     rng, rows = np.random.default_rng(6), []
     for _ in range(25):
         centre = rng.normal(size=32)
