@@ -281,7 +281,7 @@ def decided(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
             sets = {i: np.frombuffer(raw, dtype=np.uint64) for i, raw in zip(
                 group.column("doc_id").to_pylist()[:last], group.column("shingles").to_pylist())}
             ids, families, a, b = (group.column(c)[last].as_py() for c in ("ids", "families", "a", "b"))
-            parent = dict(zip(ids, families))
+            parent = dict(zip(families, families)) | dict(zip(ids, families))  # a family's smallest id may be elsewhere
             for i, j in zip(a, b):
                 x, y = find_root(parent, ids[i]), find_root(parent, ids[j])
                 if x != y:  # ids that are joined already need no further look

@@ -74,6 +74,13 @@ def test_large_families_of_near_copies(spark, monkeypatch):
     assert joined.count() == 60 and shingle_join.possible_pairs(close, blocks, joined, 80).count() == 0
 
 
+def test_links_to_a_family_whose_first_document_is_elsewhere(spark):
+    docs = spark.createDataFrame([(5, "a b c d e f"), (6, "a b c d e f"), (7, "x y z")], "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, [5, 6, 7], [1, 6, 7], [0, 0], [1, 2])],
+                                  "cell long, ids array<long>, families array<long>, a array<int>, b array<int>")
+    assert {tuple(r) for r in shingle_join.decided(docs, pairs, 3, 90).collect()} == {(5, 1), (6, 1)}
+
+
 def test_code_pieces_grow_with_the_table():
     small, large, huge = (vector_dedup.layout_for(n) for n in (1000, 10**6, 10**9))
     assert (small.width, small.pieces) == (16, 4)
