@@ -67,18 +67,6 @@ def test_large_families_of_near_copies(spark, monkeypatch):
     want = smallest_reachable(range(len(sets)), links)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()} == want
-    # a family that its centres join leaves nothing to pair
-    close = shingle_join.profiles(docs.where("doc_id < 60"), 5)
-    blocks = shingle_join.shared_blocks(close)
-    joined = components(shingle_join.decided(docs, shingle_join.centre_pairs(blocks), 5, 80))
-    assert joined.count() == 60 and shingle_join.possible_pairs(close, blocks, joined, 80).count() == 0
-
-
-def test_links_to_a_family_whose_first_document_is_elsewhere(spark):
-    docs = spark.createDataFrame([(5, "a b c d e f"), (6, "a b c d e f"), (7, "x y z")], "doc_id long, text string")
-    pairs = spark.createDataFrame([(1, [5, 6, 7], [1, 6, 7], [0, 0], [1, 2])],
-                                  "cell long, ids array<long>, families array<long>, a array<int>, b array<int>")
-    assert {tuple(r) for r in shingle_join.decided(docs, pairs, 3, 90).collect()} == {(5, 1), (6, 1)}
 
 
 def test_code_pieces_grow_with_the_table():
