@@ -10,18 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.expressions import words_of
+from tessera.llm import quality_ledger
 from tessera.session import materialize
 
-#: Slices of the key range; only documents of one slice are ever ordered together.
-SLICES = 4096
+#: Slices of the keys' logarithm, for each unit.  Quality only shifts that logarithm, so of any source's
+#: documents of one quality at most 1 in 2,700 share a slice; only those of one slice are ever ordered together.
+SLICES = 1024
 MOST_PASSES = 3
 SOURCE_WEIGHTS = [1, 2, 3]
 
 
-def quality_of(text: Column, size: Column) -> Column:
-    """1 for texts with usual word lengths, 0.25 for others."""
-    return F.when(F.length(text).between(size * 3, size * 13), F.lit(1.0)).otherwise(F.lit(0.25))
+def quality_of(failed: Column) -> Column:
+    """1 for documents that break no quality rule, halved for each one broken."""
+    return F.pow(F.lit(0.5), F.bit_count(failed))
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def draw(documents: DataFrame, seed: int = 17) -> DataFrame:
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(seed)), 11) + 1) / F.lit(2.0 ** 53 + 2)
     keyed = documents.withColumn("key", -F.log(uniform) / F.col("quality")).withColumn(
-        "slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES))
+        "slice", F.floor(F.log("key") * SLICES))
     slices = keyed.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")))
     earlier = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")
@@ -78,7 +79,6 @@ def mix(docs: DataFrame, *carried: str) -> DataFrame:
 
     A null text has no words.  Columns named in ``carried`` are kept, others are ignored.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    sized = docs.select("doc_id", *carried, F.col("source").cast("string").alias("source"), F.size(words_of(text)).cast("long").alias("size"),
-                        F.length(text).alias("length"), text.alias("text"))
-    return draw(materialize(sized.select("doc_id", *carried, "source", "size", quality_of(F.col("text"), F.col("size")).alias("quality")), "mix-sizes"))
+    named = F.struct("doc_id", *carried, F.col("source").cast("string").alias("source"))
+    ledger = quality_ledger.record(quality_ledger.measure(docs.select(named.alias("row"), "text")))
+    return draw(materialize(ledger.select("row.*", F.col("n_words").alias("size"), quality_of(F.col("failed")).alias("quality")), "mix-sizes"))

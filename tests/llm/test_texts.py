@@ -141,6 +141,19 @@ def test_mix_meets_its_targets(spark):
     assert abs(sum({r["source"]: r["target"] for r in first}.values()) - sum(r["size"] for r in first)) < 1
 
 
+def test_mix_prefers_documents_that_keep_the_quality_rules(spark):
+    rng = random.Random(4)
+    clean = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+    rows = [(k, "a", clean() if k % 2 else "BUY NOW $$$ " * 20) for k in range(400)]
+    docs = spark.createDataFrame(rows + [(1000 + k, "b", clean()) for k in range(400)], "doc_id long, source string, text string")
+    taken = [0, 0]
+    for row in mixing.mix(docs).where("source = 'a'").collect():
+        taken[row["doc_id"] % 2] += row["taken"]
+    assert 0 < 2 * taken[0] < taken[1]  # source a gives two thirds of its words
+    keys = docs.select("doc_id", "source", F.lit(1).alias("size"), F.lit(0.5 ** 6).alias("quality"))
+    assert sorted(r["taken"] for r in mixing.draw(keys).where("source = 'a'").collect()) == [0] * 134 + [1] * 266
+
+
 def test_languages(spark):
     rng = random.Random(2)
     syllables = {"x": ["ka", "to", "mi"], "y": ["sch", "ung", "er"]}
