@@ -8,7 +8,6 @@ by its positions) safe at any corpus size.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -16,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_runs
 from tessera.operators.ranking import top_n_per_group
+from tessera.operators.scoring import best_documents, document_vectors
 from tessera.session import materialize
 from tessera.sources.documents import PARSE_DOCUMENTS_SQL
 
 VOCABULARY_SIZE = 20000
 SCORE_DECIMALS = 9
-REQUEST_ROWS_PER_BROADCAST = 1_000_000
 DOCUMENTS_PER_BLOCK, FIRST_BLOCKS = 16, 8
 
 
@@ -99,23 +98,28 @@ def tf_idf_weights(tf: DataFrame, idf: DataFrame, vocab: DataFrame,
 
 @dataclass
 class TfIdfIndex:
-    """The tables of a TF-IDF index; every field is a DataFrame."""
+    """The tables of a TF-IDF index; every field is a DataFrame.
+
+    ``vectors`` has the weights as one row per document, if they are stored that way.
+    """
 
     n_docs: DataFrame
     vocabulary: DataFrame
     idf: DataFrame
     weights: DataFrame
-
-    def doc_ids(self) -> DataFrame:
-        return self.weights.select("doc_id").distinct()
+    vectors: DataFrame | None = None
 
     def materialize(self) -> "TfIdfIndex":
         """Write the tables once to the session's checkpoint folder and cut their lineage,
-        so that many searches reuse the built index instead of recomputing it."""
-        return TfIdfIndex(materialize(self.n_docs, "index-n-docs"),
-                          materialize(self.vocabulary, "index-vocabulary"),
-                          materialize(self.idf, "index-idf"),
-                          materialize(self.weights, "index-weights"))
+        so that many searches reuse the built index instead of recomputing it.
+
+        Weights are stored once, by document; the table of single weights is read from there."""
+        vocabulary = materialize(self.vocabulary, "index-vocabulary")
+        vectors = materialize(document_vectors(self.weights), "index-vectors")
+        single = vectors.select("doc_id", F.inline(F.arrays_zip("pos", "weight")))
+        weights = single.join(F.broadcast(vocabulary.select("pos", "term")), "pos").select("doc_id", "pos", "term", "weight")
+        return TfIdfIndex(materialize(self.n_docs, "index-n-docs"), vocabulary,
+                          materialize(self.idf, "index-idf"), weights, vectors)
 
 
 def doc_term_counts(tokens: DataFrame) -> DataFrame:
@@ -181,27 +185,6 @@ def _eligible_requests(queries: DataFrame, qw: DataFrame) -> DataFrame:
             .join(qw.select("query_id").distinct(), "query_id", "left_semi"))
 
 
-def _best_scored(qw: DataFrame, doc_weights: DataFrame, eligible: DataFrame, k_max: int) -> DataFrame:
-    """The ``k`` best documents per request among those that share a position with it.
-
-    Document weights are dealt by document once.  Request weights are broadcast in parts of
-    about ``REQUEST_ROWS_PER_BROADCAST`` rows, so each task sums its own documents' scores and
-    sends only ``k`` of them per request on.
-    """
-    by_doc = doc_weights.select("doc_id", "pos", F.col("weight").alias("dw")).repartition("doc_id")
-    parts = math.ceil(qw.count() / REQUEST_ROWS_PER_BROADCAST)
-    best = None
-    for part in range(parts):
-        of_part = F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part
-        scores = (by_doc.join(F.broadcast(qw.where(of_part)), "pos").groupBy("query_id", "doc_id")
-                  .agg(F.sum(F.col("weight") * F.col("dw")).alias("score")))
-        kept = top_n_per_group(scores.join(F.broadcast(eligible.where(of_part)), "query_id"),
-                               ["query_id"], "score", ["doc_id"], n="k", decimals=SCORE_DECIMALS,
-                               max_n=k_max).select("query_id", "doc_id", "score")
-        best = kept if best is None else best.unionByName(kept)
-    return best
-
-
 def _smallest_ids(eligible: DataFrame, doc_ids: DataFrame, k_max: int) -> DataFrame:
     """Each request with the ``k`` smallest document ids: documents that score 0 tie, so these
     are the only ones that can fill a short list."""
@@ -232,8 +215,11 @@ def nearest_documents(queries: DataFrame, qw: DataFrame, index: TfIdfIndex) -> D
     if k_max is None:
         schema = "query_id bigint, rank int, doc_id string, score double"
         return queries.sparkSession.createDataFrame([], schema)
-    best = _best_scored(qw, index.weights, eligible, int(k_max))
-    fillers = _smallest_ids(eligible, index.doc_ids(), int(k_max))
+    vectors = index.vectors
+    if vectors is None:
+        vectors = materialize(document_vectors(index.weights), "index-vectors")
+    best = best_documents(qw, vectors, eligible, SCORE_DECIMALS)
+    fillers = _smallest_ids(eligible, vectors.select("doc_id"), int(k_max))
     return _filled_lists(best, fillers, eligible, int(k_max))
 
 
@@ -501,7 +487,7 @@ def nearest_documents_by_block(queries: DataFrame, qw: DataFrame, index: TfIdfIn
     limits = best.where("rank = k").select("query_id", (F.col("score") - 10.0 ** -SCORE_DECIMALS).alias("limit"))
     rest = scored(open_blocks(first.where("not _first"), limits))
     found = best.unionByName(rest).select("query_id", "doc_id", "score")
-    return _filled_lists(found, _smallest_ids(eligible, index.doc_ids(), int(k_max)), eligible, int(k_max))
+    return _filled_lists(found, _smallest_ids(eligible, index.weights.select("doc_id").distinct(), int(k_max)), eligible, int(k_max))
 
 
 def open_blocks(bounds: DataFrame, limits: DataFrame) -> DataFrame:
