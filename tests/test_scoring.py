@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 
-from tessera.operators import scoring
+from tessera.operators import scoring, search
 
 
 def tables(spark):
@@ -30,6 +30,15 @@ def small_steps(monkeypatch):
     monkeypatch.setattr(scoring, "REQUEST_ROWS_PER_BROADCAST", 40)
 
 
+def test_every_pair_with_a_shared_position_is_scored_without_a_shuffle_of_pairs(spark, monkeypatch):
+    small_steps(monkeypatch)
+    docs, asked, weights, qw = tables(spark)
+    scored = search.score_documents(qw, weights)
+    rows = scored.collect()
+    assert len(rows) == len({r[:2] for r in rows}) and {(r.query_id, r.doc_id): r.score for r in rows} == exact(docs, asked)
+    assert "hashpartitioning(query_id" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_best_documents_keep_ties_in_order_of_their_ids(spark, monkeypatch):
     small_steps(monkeypatch)
     docs, asked, weights, qw = tables(spark)
