@@ -21,6 +21,7 @@ from tessera.sources.documents import PARSE_DOCUMENTS_SQL
 
 VOCABULARY_SIZE = 20000
 SCORE_DECIMALS = 9
+TEXT_BYTES_PER_TASK = 16_000_000
 DOCUMENTS_PER_BLOCK, FIRST_BLOCKS = 16, 8
 
 
@@ -122,6 +123,16 @@ class TfIdfIndex:
                           materialize(self.idf, "index-idf"), weights, vectors)
 
 
+def in_text_parts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` dealt by document into parts of about ``TEXT_BYTES_PER_TASK``.
+
+    Few terms repeat between documents, so a task that counts terms by document holds a row for
+    nearly each of them.  Parts of a set size bound that, however large the corpus or its files are.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.select("doc_id", "text").repartition(1 + size // TEXT_BYTES_PER_TASK, "doc_id")
+
+
 def doc_term_counts(tokens: DataFrame) -> DataFrame:
     """Occurrences ``n`` of every term in every document."""
     return tokens.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"))
@@ -130,11 +141,11 @@ def doc_term_counts(tokens: DataFrame) -> DataFrame:
 def build_index(lines: DataFrame, docs: DataFrame, size: int = VOCABULARY_SIZE) -> TfIdfIndex:
     """Index parsed documents ``docs``; ``lines`` (all raw lines) gives N.
 
-    Text is tokenized once: per-(document, term) counts are aggregated first (partial
-    aggregation in every task) and written once to the session's checkpoint folder; the
-    vocabulary, term frequencies and document frequencies are all derived from that table.
+    Text is tokenized once: per-(document, term) counts are aggregated first, in parts of the
+    documents, and written once to the session's checkpoint folder; the vocabulary, term
+    frequencies and document frequencies are all derived from that table.
     """
-    counts = materialize(doc_term_counts(tokenize_documents(docs)), "doc-term-counts")
+    counts = materialize(doc_term_counts(tokenize_documents(in_text_parts(docs))), "doc-term-counts")
     return index_from_counts(counts, corpus_size(lines), size, write_small_tables=True)
 
 

@@ -7,6 +7,7 @@ import itertools
 import numpy as np
 
 from tessera.operators import scoring, search
+from tessera.sources.documents import parse_documents
 
 
 def tables(spark):
@@ -48,3 +49,11 @@ def test_best_documents_keep_ties_in_order_of_their_ids(spark, monkeypatch):
     for q in asked:
         best = sorted((-s, d) for (other, d), s in scores.items() if other == q and s > 0)[:1 + q % 6]
         assert sorted((-r.score, r.doc_id) for r in found if r.query_id == q) == best
+
+
+def test_terms_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(search, "TEXT_BYTES_PER_TASK", 1000)
+    lines = spark.createDataFrame([(f'<doc id="{i % 50}" url="u" title="t">{"word " * 20}</doc>',) for i in range(100)], "value string").coalesce(1)
+    parts = search.in_text_parts(parse_documents(lines, keep=()))
+    assert parts.rdd.getNumPartitions() == 11
+    assert {(r.doc_id, r.n) for r in search.doc_term_counts(search.tokenize_documents(parts)).collect()} == {(str(i), 40) for i in range(50)}
