@@ -22,6 +22,7 @@ from tessera.sources.documents import PARSE_DOCUMENTS_SQL
 VOCABULARY_SIZE = 20000
 SCORE_DECIMALS = 9
 TEXT_BYTES_PER_TASK = 16_000_000
+COUNTS_PER_TASK = 2_000_000
 DOCUMENTS_PER_BLOCK, FIRST_BLOCKS = 16, 8
 
 
@@ -138,6 +139,12 @@ def doc_term_counts(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def add_up_counts(counts: DataFrame) -> DataFrame:
+    """One row per (doc_id, term) from counts made in several deliveries, in parts of bounded size."""
+    parts = 1 + counts.count() // COUNTS_PER_TASK
+    return counts.repartition(parts, "doc_id").groupBy("doc_id", "term").agg(F.sum("n").alias("n"))
+
+
 def build_index(lines: DataFrame, docs: DataFrame, size: int = VOCABULARY_SIZE) -> TfIdfIndex:
     """Index parsed documents ``docs``; ``lines`` (all raw lines) gives N.
 

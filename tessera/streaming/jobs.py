@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import space_tokens
-from tessera.operators.search import TfIdfIndex, index_from_counts, tokenize_documents
+from tessera.operators.search import (
+    TfIdfIndex,
+    add_up_counts,
+    doc_term_counts,
+    in_text_parts,
+    index_from_counts,
+    tokenize_documents,
+)
 from tessera.operators.trips import clean_trips, rankings_from_sums, ranking_contributions
 from tessera.plans.search_jobs import answer_requests
 from tessera.plans.trip_jobs import ingest_trip_lines
+from tessera.session import materialize, temporary_tables
 from tessera.sources.documents import parse_documents
 from tessera.sources.lines import number_lines, with_places
 from tessera.sources.trips import parse_trips
@@ -105,25 +113,25 @@ def incremental_index(lines: DataFrame, out_path: str, checkpoint: str, size: in
                       available_now: bool = False) -> StreamingQuery:
     """Keep a TF-IDF index current as document lines arrive.
 
-    State is one streaming aggregation: occurrence counts per (doc_id, term) plus the number
-    of lines seen (the row with NULL doc_id and term).  After each batch the vocabulary, N,
-    IDF and weights are recomputed from that state and the index table is rewritten, so it
-    always equals the batch index over every line received so far.
+    Every batch is counted once: its occurrences per (doc_id, term), and its number of lines as the
+    row with NULL doc_id and term, go to ``<checkpoint>/term-counts/batch=<id>``, overwritten if the
+    batch is replayed.  Then the vocabulary, N, IDF and weights are recomputed from these counts
+    and the index table is rewritten, so it always equals the batch index over every line
+    received so far.
     """
-    docs = parse_documents(lines, keep=())
-    line_marks = lines.select(F.lit(None).cast("string").alias("doc_id"),
-                              F.lit(None).cast("string").alias("term"))
-    occurrences = tokenize_documents(docs)
-    counts = (line_marks.unionByName(occurrences).groupBy("doc_id", "term")
-              .agg(F.count(F.lit(1)).alias("n")))
+    counts_path = f"{checkpoint.rstrip('/')}/term-counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        state = batch.persist()
-        n_docs = state.where(F.col("doc_id").isNull() & F.col("term").isNull()) \
-            .select(F.col("n").alias("n_docs"))
-        index = index_from_counts(state.where(F.col("term").isNotNull()), n_docs, size)
-        index.weights.write.mode("overwrite").parquet(out_path)
-        state.unpersist()
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now)
+        spark = batch.sparkSession
+        fresh = doc_term_counts(tokenize_documents(in_text_parts(parse_documents(batch, keep=()))))
+        n_lines = batch.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(None).cast("string").alias("doc_id"), F.lit(None).cast("string").alias("term"), "n")
+        fresh.unionByName(n_lines).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
+        stored = spark.read.schema(fresh.schema).parquet(counts_path)
+        n_docs = stored.where(F.col("term").isNull()).agg(F.sum("n").alias("n_docs"))
+        with temporary_tables(spark):
+            counts = materialize(add_up_counts(stored.where(F.col("term").isNotNull())), "doc-term-counts")
+            index = index_from_counts(counts, n_docs, size, write_small_tables=True)
+            index.weights.write.mode("overwrite").parquet(out_path)
+
+    return _start(lines.writeStream.foreachBatch(publish), checkpoint, available_now)
