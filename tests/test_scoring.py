@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 
-from tessera.operators import scoring, search
+from tessera.operators import scoring, search, similarity
 from tessera.sources.documents import parse_documents
 
 
@@ -57,3 +57,15 @@ def test_terms_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
     parts = search.in_text_parts(parse_documents(lines, keep=()))
     assert parts.rdd.getNumPartitions() == 11
     assert {(r.doc_id, r.n) for r in search.doc_term_counts(search.tokenize_documents(parts)).collect()} == {(str(i), 40) for i in range(50)}
+
+
+def test_similar_documents_are_found_in_parts_without_copying_documents_for_every_block(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "WEIGHTS_PER_BROADCAST", 50)
+    docs, _, weights, _ = tables(spark)
+    found = similarity.most_similar(weights, None, 2, docs_per_block=6)
+    listed = {(r.doc_id, r.rank): (r.other_doc_id, r.score) for r in found.collect()}
+    assert len(listed) == 2 * len(docs)
+    for a in docs:
+        best = sorted((-sum(w * docs[b].get(p, 0) for p, w in docs[a].items()), b) for b in docs if b != a)
+        assert [listed[a, rank] for rank in (1, 2)] == [(b, -s) for s, b in best[:2]]
+    assert "CoGroups" not in found._jdf.queryExecution().executedPlan().toString()
