@@ -69,3 +69,11 @@ def test_similar_documents_are_found_in_parts_without_copying_documents_for_ever
         best = sorted((-sum(w * docs[b].get(p, 0) for p, w in docs[a].items()), b) for b in docs if b != a)
         assert [listed[a, rank] for rank in (1, 2)] == [(b, -s) for s, b in best[:2]]
     assert "CoGroups" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_topics_are_predicted_without_copying_documents_for_every_block(spark):
+    weights = spark.createDataFrame([("1", 0, 1.0), ("2", 0, 2.0), ("3", 0, 1.0), ("3", 1, 1.0), ("4", 1, 3.0)], "doc_id string, pos int, weight double")
+    labels = spark.createDataFrame([(2, "art"), (4, "law")], "page_id long, category string")
+    found = search.knn_category_classify(weights, labels, k=1)
+    assert dict(found.collect()) == {"1": "art", "2": "law", "3": "law", "4": "art"}
+    assert "CoGroups" not in found._jdf.queryExecution().executedPlan().toString()
