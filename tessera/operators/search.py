@@ -22,7 +22,7 @@ from tessera.sources.documents import PARSE_DOCUMENTS_SQL
 VOCABULARY_SIZE = 20000
 SCORE_DECIMALS = 9
 TEXT_BYTES_PER_TASK = 16_000_000
-COUNTS_PER_TASK = 2_000_000
+COUNTS_PER_TASK = 1_000_000
 DOCUMENTS_PER_BLOCK, FIRST_BLOCKS = 16, 8
 
 
@@ -139,10 +139,14 @@ def doc_term_counts(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _by_document(counts: DataFrame, rows: int) -> DataFrame:
+    """Counts dealt by document into parts of about ``COUNTS_PER_TASK`` of the ``rows``, which bounds a task's memory."""
+    return counts.repartition(1 + rows // COUNTS_PER_TASK, "doc_id")
+
+
 def add_up_counts(counts: DataFrame) -> DataFrame:
     """One row per (doc_id, term) from counts made in several deliveries, in parts of bounded size."""
-    parts = 1 + counts.count() // COUNTS_PER_TASK
-    return counts.repartition(parts, "doc_id").groupBy("doc_id", "term").agg(F.sum("n").alias("n"))
+    return _by_document(counts, counts.count()).groupBy("doc_id", "term").agg(F.sum("n").alias("n"))
 
 
 def build_index(lines: DataFrame, docs: DataFrame, size: int = VOCABULARY_SIZE) -> TfIdfIndex:
@@ -163,7 +167,8 @@ def index_from_counts(doc_term_counts: DataFrame, n_docs: DataFrame,
     Gives the same tables as ``build_index`` over the documents those counts came from; used
     to keep an index current from aggregated state.  ``write_small_tables`` writes the
     vocabulary and IDF (each at most ``size`` rows) once, since every later step reads them.
-    The counts are shuffled once, by document, for its number of tokens.
+    The counts are shuffled once, by document, for its number of tokens; later steps by document
+    work on the same parts.
     """
     # a term has one row per document, so counting rows gives its document frequency
     terms = build_vocabulary(doc_term_counts.groupBy("term").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("df")), size)
@@ -173,6 +178,7 @@ def index_from_counts(doc_term_counts: DataFrame, n_docs: DataFrame,
     if write_small_tables:
         idf = materialize(idf, "index-idf")
     counts = doc_term_counts.join(F.broadcast(terms.select("term", "pos")), "term").select("doc_id", "pos", F.col("n").alias("c"))
+    counts = _by_document(counts, doc_term_counts.count())
     vocab = terms.select("term", "pos", "n")
     return TfIdfIndex(n_docs, vocab, idf, tf_idf_weights(term_frequency_from_counts(counts), idf, vocab))
 

@@ -77,3 +77,10 @@ def test_topics_are_predicted_without_copying_documents_for_every_block(spark):
     found = search.knn_category_classify(weights, labels, k=1)
     assert dict(found.collect()) == {"1": "art", "2": "law", "3": "law", "4": "art"}
     assert "CoGroups" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_weights_are_made_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(search, "COUNTS_PER_TASK", 20)
+    counts = spark.createDataFrame([(f"d{i}", f"t{i % 7}{j}", 1) for i in range(50) for j in range(4)], "doc_id string, term string, n long")
+    index = search.index_from_counts(counts, spark.createDataFrame([(50,)], "n_docs long"))
+    assert index.weights.rdd.getNumPartitions() == 11 and index.weights.count() == 200
