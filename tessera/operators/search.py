@@ -141,7 +141,7 @@ def doc_term_counts(tokens: DataFrame) -> DataFrame:
 
 def _by_document(counts: DataFrame, rows: int) -> DataFrame:
     """Counts dealt by document into parts of about ``COUNTS_PER_TASK`` of the ``rows``, which bounds a task's memory."""
-    return counts.repartition(1 + rows // COUNTS_PER_TASK, "doc_id")
+    return counts.repartition(max(2, 1 + rows // COUNTS_PER_TASK), "doc_id")
 
 
 def add_up_counts(counts: DataFrame) -> DataFrame:
