@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.scoring import document_vectors
 from tessera.session import materialize
 
 #: Documents from which the first centres are chosen, and how often that is tried.
@@ -41,15 +42,15 @@ def first_centres(sample: np.ndarray, groups: int) -> np.ndarray:
 
 
 def page_groups(weights: DataFrame, groups: int = 8) -> DataFrame:
-    """``doc_id, group_no, similarity`` of every document in (doc_id, pos, weight).
+    """``doc_id, group_no, similarity`` of every document in (doc_id, pos, weight), one row per weight or per document.
 
     ``similarity`` is the cosine between a document and the centre of its group.  Every round is one
     pass in which tasks add up the directions of their own documents; only the centres, ``groups``
     rows as wide as the vocabulary, reach the driver.  Documents whose weights are all 0 have similarity 0.
     """
     spark = weights.sparkSession
-    docs = materialize(weights.groupBy("doc_id").agg(F.collect_list("pos").alias("pos"), F.collect_list("weight").alias("weight")), "document-vectors")
-    width = (weights.agg(F.max("pos")).first()[0] or 0) + 1
+    docs = materialize(document_vectors(weights), "document-vectors")
+    width = (docs.agg(F.max(F.array_max("pos"))).first()[0] or 0) + 1
 
     def directions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Positions and values of all documents, and where each one begins."""
