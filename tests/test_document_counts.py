@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tessera.operators import search
+from tessera.session import temporary_tables
 from tessera.sources.documents import parse_documents
 
 
@@ -34,3 +35,12 @@ def test_the_scored_documents_of_a_search_are_shuffled_once(spark):
     assert "hashpartitioning(query_id#" in (plan := nearest._jdf.queryExecution().executedPlan().toString())
     assert not [x for x in plan.splitlines() if "Exchange hashpartitioning(query_id" in x and ", doc_id" in x]
     assert {(r.query_id, r["rank"]): r.doc_id for r in nearest.collect()} == {(7, 1): "2", (7, 2): "1", (8, 1): "1"}
+
+
+def test_topics_are_predicted_without_storing_the_weights_of_documents_again(spark):
+    rows = [("1", [0], [1.0]), ("2", [0], [2.0]), ("3", [0, 1], [1.0, 1.0]), ("4", [1], [3.0])]
+    vectors = spark.createDataFrame(rows, "doc_id string, pos array<int>, weight array<double>")
+    labels = spark.createDataFrame([(2, "art"), (4, "law")], "page_id long, category string")
+    with temporary_tables(spark) as written:
+        assert dict(search.knn_category_classify(vectors, labels, k=1).collect()) == {"1": "art", "2": "law", "3": "law", "4": "art"}
+        assert not [path for path in written if "-vectors-" in path]
