@@ -37,9 +37,10 @@ def _in_parts(qw: DataFrame) -> Iterator[DataFrame]:
         yield qw.where(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part)
 
 
-def _products(requests):
+def _products(requests, per_product: int | None = None):
     # Defined inside, so that the functions reach Python workers by value.
-    per_product, rows_per_product = DOCUMENTS_PER_PRODUCT, REQUEST_ROWS_PER_PRODUCT
+    rows_per_product = REQUEST_ROWS_PER_PRODUCT * max(1, DOCUMENTS_PER_PRODUCT // (per_product or DOCUMENTS_PER_PRODUCT))
+    per_product = per_product or DOCUMENTS_PER_PRODUCT
 
     def products(batch: pa.RecordBatch, limit: np.ndarray | None) -> Iterator[tuple]:
         """``(requests, first document, scores, which pairs share a position)`` of each product.
@@ -120,17 +121,19 @@ def pair_scores(qw: DataFrame, vectors: DataFrame) -> DataFrame:
     return qw.sparkSession.createDataFrame([], PAIRS) if found is None else found
 
 
-def best_documents(qw: DataFrame, vectors: DataFrame, limits: DataFrame, decimals: int) -> DataFrame:
+def best_documents(qw: DataFrame, vectors: DataFrame, limits: DataFrame, decimals: int,
+                   docs_per_block: int | None = None) -> DataFrame:
     """Scored documents that hold the ``k`` best of every request in ``limits`` (query_id, k).
 
     Only scores above 0 count.  Each task drops documents that ``k`` others of its own beat, by the
     score rounded to ``decimals`` and then by the smaller doc_id, so ``k`` rows per request and task remain at most.
+    Documents are scored in the order of ``vectors``, ``docs_per_block`` at a time.
     """
     found, unit = None, 10.0 ** -decimals
     for part in _in_parts(qw.join(limits.select("query_id"), "query_id", "left_semi")):
         own = limits.join(part.select("query_id").distinct(), "query_id", "left_semi").groupBy("query_id").agg(F.max("k").alias("k")).toArrow()
         requests = _sent(part, dict(zip(own["query_id"].to_pylist(), own["k"].to_pylist())))
-        products = _products(requests)
+        products = _products(requests, docs_per_block)
 
         def search(batches: Iterator[pa.RecordBatch], requests=requests, products=products) -> Iterator[pa.RecordBatch]:
             ids, k = requests.value["ids"], requests.value["k"]
@@ -163,7 +166,8 @@ def best_documents(qw: DataFrame, vectors: DataFrame, limits: DataFrame, decimal
             for batch in batches:
                 if not batch.num_rows:
                     continue
-                batch = batch.take(pc.array_sort_indices(batch.column("doc_id")))  # numbers of documents now follow their ids
+                by_id = np.array(pc.array_sort_indices(batch.column("doc_id")))
+                place = np.argsort(by_id)  # documents are told apart by their place in the order of ids
                 pending, size = [], 0
                 for who, start, scores, _ in products(batch, limit):
                     many = np.flatnonzero((scores >= limit[who, None]).sum(axis=1) > k[who])
@@ -172,7 +176,7 @@ def best_documents(qw: DataFrame, vectors: DataFrame, limits: DataFrame, decimal
                         kth = ordered[np.arange(len(many)), scores.shape[1] - k[who[many]]]
                         limit[who[many]] = np.maximum(limit[who[many]], kth - unit)
                     r, d = np.nonzero(scores >= limit[who, None])
-                    pending.append((who[r], start + d, scores[r, d]))
+                    pending.append((who[r], place[start + d], scores[r, d]))
                     size += len(r)
                     if size > most:
                         pending = [best(pending)]
@@ -180,7 +184,7 @@ def best_documents(qw: DataFrame, vectors: DataFrame, limits: DataFrame, decimal
                         most = max(most, 2 * size)
                 if size:
                     who, doc, score = best(pending)
-                    fresh = pa.table({"who": who, "doc_id": batch.column("doc_id").take(pa.array(doc)), "score": score})
+                    fresh = pa.table({"who": who, "doc_id": batch.column("doc_id").take(pa.array(by_id[doc])), "score": score})
                     found = fresh if found is None else merged([found, fresh])
             for batch in [] if found is None else found.to_batches(max_chunksize=100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(ids[np.array(batch.column("who"))]), batch.column("doc_id"), batch.column("score")],

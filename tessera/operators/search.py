@@ -24,7 +24,7 @@ VOCABULARY_SIZE = 20000
 SCORE_DECIMALS = 9
 TEXT_BYTES_PER_TASK = 16_000_000
 COUNTS_PER_TASK = 1_000_000
-DOCUMENTS_PER_BLOCK, FIRST_BLOCKS = 16, 8
+DOCUMENTS_PER_BLOCK = 16
 
 
 def tokenize_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -239,12 +239,7 @@ def _filled_lists(best: DataFrame, fillers: DataFrame, eligible: DataFrame, k_ma
     return ranked.select(F.col("query_id").cast("bigint"), "rank", "doc_id", "score")
 
 
-def nearest_documents(queries: DataFrame, qw: DataFrame, index: TfIdfIndex) -> DataFrame:
-    """The ``k`` best indexed documents per request, zero scores eligible.
-
-    Order: score rounded to 9 decimals descending, then doc_id ascending.  Requests with null
-    text, no vocabulary term or ``k < 1`` give no rows.
-    """
+def _nearest(queries: DataFrame, qw: DataFrame, index: TfIdfIndex, docs_per_block: int | None = None) -> DataFrame:
     qw = materialize(qw, "request-weights")
     eligible = _eligible_requests(queries, qw)
     k_max = eligible.agg(F.max("k")).first()[0]
@@ -255,11 +250,32 @@ def nearest_documents(queries: DataFrame, qw: DataFrame, index: TfIdfIndex) -> D
     if vectors is None:
         vectors = materialize(document_vectors(index.weights), "index-vectors")
         documents = vectors.select("doc_id")
-    best = best_documents(qw, vectors, eligible, SCORE_DECIMALS)
+    if docs_per_block:
+        vectors = in_blocks(vectors, docs_per_block)
+    best = best_documents(qw, vectors, eligible, SCORE_DECIMALS, docs_per_block)
     fillers = _smallest_ids(eligible, documents, int(k_max))
     return _filled_lists(best, fillers, eligible, int(k_max))
 
 
+def nearest_documents(queries: DataFrame, qw: DataFrame, index: TfIdfIndex) -> DataFrame:
+    """The ``k`` best indexed documents per request, zero scores eligible.
+
+    Order: score rounded to 9 decimals descending, then doc_id ascending.  Requests with null
+    text, no vocabulary term or ``k < 1`` give no rows.
+    """
+    return _nearest(queries, qw, index)
+
+
+def nearest_documents_by_block(queries: DataFrame, qw: DataFrame, index: TfIdfIndex) -> DataFrame:
+    """The rows of ``nearest_documents``, without scoring the blocks that cannot hold any of them.
+
+    The highest weight of each term in a block of documents bounds the scores in it.  Every task
+    scores the blocks with the heaviest documents first.  The k-th best score found so far is a
+    limit: only blocks whose bound reaches it are scored as well.
+    """
+    return _nearest(queries, qw, index, DOCUMENTS_PER_BLOCK)
+
+
 def knn_vote(neighbours: DataFrame, label: str = "doc_id") -> DataFrame:
     """Per request, the ``label`` most frequent among its neighbours, ties by best rank.
 
@@ -476,55 +492,23 @@ WHERE rank <= 10
 
 
 def in_blocks(weights: DataFrame, size: int = DOCUMENTS_PER_BLOCK) -> DataFrame:
-    """Weights with the ``block`` of their document; a block holds ``size`` documents at most.
+    """One row per document with its ``block``; a block holds ``size`` documents at most.
 
-    Documents are put in the order of their heaviest term, so that those which can reach high
-    scores share a few blocks.
+    Every task puts its own documents in the order of their heaviest term, so that those which can
+    reach high scores come first and share a few blocks.  No document is moved or stored for this.
     """
-    strength = weights.groupBy("doc_id").agg(F.max("weight").alias("heaviest"))
-    ordered = strength.repartitionByRange("heaviest", "doc_id").sortWithinPartitions("heaviest", "doc_id")
-    blocks = materialize(ordered.select("doc_id", F.monotonically_increasing_id().alias("at")), "document-blocks")
+    ordered = document_vectors(weights).select("doc_id", "pos", "weight", F.array_max("weight").alias("heaviest")).sortWithinPartitions(F.desc("heaviest"), "doc_id")
     # the running number starts anew, 33 bits higher, in every task
-    return weights.join(blocks.select("doc_id", F.floor(F.col("at") / size).alias("block")), "doc_id")
+    return ordered.select("doc_id", "pos", "weight", F.floor(F.monotonically_increasing_id() / size).alias("block"))
 
 
 def block_bounds(qw: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The highest score that a document of each block can reach, per request that it shares a term with."""
-    highest = blocks.groupBy("block", "pos").agg(F.max("weight").alias("most"))
-    return qw.join(highest, "pos").groupBy("query_id", "block").agg(F.sum(F.col("weight") * F.col("most")).alias("bound"))
-
+    """The highest score that a document of each block can reach, per request that it shares a term with.
 
-def nearest_documents_by_block(queries: DataFrame, qw: DataFrame, index: TfIdfIndex) -> DataFrame:
-    """The rows of ``nearest_documents``, without scoring the blocks that cannot hold any of them.
-
-    Every block of documents stores the highest weight of each term, which bounds the scores in it.
-    The blocks with the highest bounds are scored first.  The k-th best score found there is a
-    limit: only blocks whose bound reaches it are scored as well.
-    """
-    qw = materialize(qw, "request-weights")
-    eligible = _eligible_requests(queries, qw)
-    k_max = eligible.agg(F.max("k")).first()[0]
-    if k_max is None:
-        schema = "query_id bigint, rank int, doc_id string, score double"
-        return queries.sparkSession.createDataFrame([], schema)
-    blocks = materialize(in_blocks(index.weights), "weight-blocks")
-
-    def scored(wanted: DataFrame) -> DataFrame:
-        terms = wanted.select("query_id", "block").join(qw, "query_id")
-        scores = terms.join(blocks.select("block", "pos", "doc_id", F.col("weight").alias("dw")), ["block", "pos"]).groupBy(
-            "query_id", "doc_id").agg(F.sum(F.col("weight") * F.col("dw")).alias("score"))
-        return top_n_per_group(scores.join(eligible, "query_id"), ["query_id"], "score", ["doc_id"], n="k",
-                               decimals=SCORE_DECIMALS, max_n=int(k_max)).select("query_id", "k", "rank", "doc_id", "score")
-
-    promising = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("bound"), "block")) <= FIRST_BLOCKS
-    bounds = block_bounds(qw, blocks).join(eligible.select("query_id"), "query_id")
-    first = materialize(bounds.withColumn("_first", promising), "ranked-blocks")
-    best = materialize(scored(first.where("_first")), "first-scores")
-    # ties at nine decimals still count, so a bound may be that much lower
-    limits = best.where("rank = k").select("query_id", (F.col("score") - 10.0 ** -SCORE_DECIMALS).alias("limit"))
-    rest = scored(open_blocks(first.where("not _first"), limits))
-    found = best.unionByName(rest).select("query_id", "doc_id", "score")
-    return _filled_lists(found, _smallest_ids(eligible, index.weights.select("doc_id").distinct(), int(k_max)), eligible, int(k_max))
+    This lists nearly all pairs of requests and blocks; a search works them out where the blocks are."""
+    single = blocks.select("block", F.inline(F.arrays_zip("pos", "weight")))
+    highest = single.groupBy("block", "pos").agg(F.max("weight").alias("most"))
+    return qw.join(highest, "pos").groupBy("query_id", "block").agg(F.sum(F.col("weight") * F.col("most")).alias("bound"))
 
 
 def open_blocks(bounds: DataFrame, limits: DataFrame) -> DataFrame:

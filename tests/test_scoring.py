@@ -84,3 +84,18 @@ def test_weights_are_made_in_parts_of_bounded_size(spark, monkeypatch):
     counts = spark.createDataFrame([(f"d{i}", f"t{i % 7}{j}", 1) for i in range(50) for j in range(4)], "doc_id string, term string, n long")
     index = search.index_from_counts(counts, spark.createDataFrame([(50,)], "n_docs long"))
     assert index.weights.rdd.getNumPartitions() == 11 and index.weights.count() == 200
+
+
+def test_a_search_by_block_lists_no_pairs_of_requests_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(search, "DOCUMENTS_PER_BLOCK", 3)
+    docs, asked, weights, qw = tables(spark)
+    requests = spark.createDataFrame([(q, 1 + q % 6) for q in asked], "query_id long, k int")
+    index = search.TfIdfIndex(None, None, None, weights)
+    written = []
+    monkeypatch.setattr(search, "materialize", lambda df, name: written.append(name) or df.localCheckpoint())
+    found = search.nearest_documents_by_block(requests, qw, index).collect()
+    scores = exact(docs, asked)
+    for q in asked:
+        best = sorted((-scores.get((q, d), 0.0), d) for d in docs)[:1 + q % 6]
+        assert sorted((-r.score, r.doc_id) for r in found if r.query_id == q) == best
+    assert set(written) == {"request-weights", "index-vectors"}
