@@ -119,3 +119,14 @@ def test_document_revisions_merge_into_the_stored_table(spark):
         assert {r.doc_id: r.text for r in found.collect()} == {"a": "new", "b": "only", "": ""} and found.count() == 3
     assert search_jobs.upsert_documents(rows.limit(0), path).count() == 3
     assert search_jobs.upsert_documents(rows.limit(0), path + "-none").count() == 0
+
+
+def test_a_delivery_is_compared_with_rows_of_its_own_files_only(spark, monkeypatch):
+    trip = ",".join(["m", "d", "2024-01-01 08:00:00", "2024-01-01 08:10:00", "600", *["1"] * 5, "cash", *["1"] * 6])
+    rows = lambda name, n: spark.createDataFrame([(name, i, trip, None) for i in range(n)],
+                                                 "file_name string, line_no long, value string, ingest_ts timestamp")
+    compared, new_rows = [], trip_jobs.new_rows
+    monkeypatch.setattr(trip_jobs, "new_rows", lambda fresh, existing, key: compared.append(existing and existing.count()) or new_rows(fresh, existing, key))
+    base = fresh_dir()
+    found = [trip_jobs.ingest_trip_lines(rows(name, n), f"{base}/t", f"{base}/r").count() for name, n in (("a.csv", 5), ("b.csv", 3), ("b.csv", 4))]
+    assert found == [5, 8, 9] and compared[::2] == [None, 0, 3]
