@@ -11,7 +11,7 @@ from tessera.operators.search import (
     TfIdfIndex,
     build_index,
     knn_vote,
-    nearest_documents,
+    nearest_documents_by_block,
     query_weights,
 )
 from tessera.plans.storage import merge_deliveries, new_rows, read_parquet_if_exists
@@ -54,9 +54,11 @@ def upsert_documents(rows: DataFrame, table_path: str) -> DataFrame:
 
 
 def answer_requests(index: TfIdfIndex, requests: DataFrame) -> DataFrame:
-    """Nearest-document answers ``(query_id, doc_id, votes)`` for a table of requests."""
+    """Nearest-document answers ``(query_id, doc_id, votes)`` for a table of requests.
+
+    Documents that cannot be among the nearest are skipped by the block."""
     qw = query_weights(requests, index.vocabulary, index.idf)
-    return knn_vote(nearest_documents(requests, qw, index))
+    return knn_vote(nearest_documents_by_block(requests, qw, index))
 
 
 def wiki_knn_search(lines: DataFrame, requests: DataFrame, out_dir: str,

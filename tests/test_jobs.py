@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import regression as reg
+from tessera.operators import search
 from tessera.plans import fit_jobs, search_jobs, trip_jobs, word_jobs
+from tessera.sources.documents import parse_documents
 from tessera.sources.sinks import write_lines
 from tessera.sources.trips import parse_trips
 from tessera.tables import load
@@ -130,3 +132,13 @@ def test_a_delivery_is_compared_with_rows_of_its_own_files_only(spark, monkeypat
     base = fresh_dir()
     found = [trip_jobs.ingest_trip_lines(rows(name, n), f"{base}/t", f"{base}/r").count() for name, n in (("a.csv", 5), ("b.csv", 3), ("b.csv", 4))]
     assert found == [5, 8, 9] and compared[::2] == [None, 0, 3]
+
+
+def test_requests_are_answered_by_blocks_of_documents(spark, monkeypatch):
+    lines = spark.createDataFrame([(f'<doc id="{i}" url="u" title="t">{"red " * (i % 7)}word{i} blue</doc>',) for i in range(40)], "value string")
+    requests = spark.createDataFrame([(1, 1, "word"), (2, 3, "red"), (3, 1, "")], "query_id long, k int, text string")
+    index = search.build_index(lines, parse_documents(lines, keep=()))
+    sizes, in_blocks = [], search.in_blocks
+    monkeypatch.setattr(search, "in_blocks", lambda weights, size: sizes.append(size) or in_blocks(weights, size))
+    answers = {r.query_id: (r.doc_id, r.votes) for r in search_jobs.answer_requests(index, requests).collect()}
+    assert answers == {1: ("0", 1), 2: ("13", 1)} and sizes == [search.DOCUMENTS_PER_BLOCK]
